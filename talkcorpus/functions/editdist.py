@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of
+from .text import col_of, let
 
 _BASE = 0x100          # first code point used for word numbers
 _SURROGATES = 0xD800   # start of the block that must be skipped
@@ -33,11 +33,12 @@ def _code_points(tokens: Column, vocab: Column) -> Column:
 def token_edit_distance(a, b) -> Column:
     """Least insertions, deletions and substitutions turning array ``a`` into
     array ``b`` (string elements compared exactly)."""
-    a, b = col_of(a), col_of(b)
-    vocab = F.array_distinct(F.concat(a, b))
-    dist = F.levenshtein(_code_points(a, vocab), _code_points(b, vocab))
-    return F.when(F.size(vocab) <= MAX_DISTINCT_TOKENS, dist).otherwise(
-        F.raise_error(F.lit("more distinct tokens in one row than the edit distance supports")))
+    def with_vocab(x, y, vocab):
+        dist = F.levenshtein(_code_points(x, vocab), _code_points(y, vocab))
+        return F.when(F.size(vocab) <= MAX_DISTINCT_TOKENS, dist).otherwise(
+            F.raise_error(F.lit("more distinct tokens in one row than the edit distance supports")))
+    return let(lambda x, y: let(lambda v: with_vocab(x, y, v), F.array_distinct(F.concat(x, y))),
+               col_of(a), col_of(b))
 
 
 def char_edit_distance(a, b) -> Column:

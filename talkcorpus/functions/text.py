@@ -99,3 +99,13 @@ def tokenize_13a(c) -> Column:
 
 def remove_whitespace(c) -> Column:
     return F.regexp_replace(col_of(c), WS_CLASS + "+", "")
+
+
+def let(fn, *values: Column) -> Column:
+    """Evaluate ``values`` once per row and pass them to ``fn`` as lambda
+    variables.  Catalyst inlines column expressions into higher-order
+    function bodies, where they would be re-evaluated for every element;
+    binding them through a one-element ``transform`` keeps them computed once."""
+    names = [f"_v{i}" for i in range(len(values))]
+    bound = F.array(F.struct(*[v.alias(n) for v, n in zip(values, names)]))
+    return F.element_at(F.transform(bound, lambda s: fn(*[s[n] for n in names])), 1)
