@@ -121,3 +121,54 @@ def approx_distinct_talks(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return segs.groupBy("split").agg(
         F.approx_count_distinct("talk_id", rsd).alias("talks"),
         F.approx_count_distinct("segment_id", rsd).alias("segments"))
+
+
+def reload_index_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The master index written as CSV (header, one folder per split) and
+    read back with the declared schema and the missing-value tokens."""
+    from ..schemas import MASTER_INDEX
+    from ..session import scratch_path
+    from ..sources.csv_index import read_index_csv, write_index_csv
+    path = path or scratch_path(spark, "master-csv")
+    write_index_csv(master(spark, folder), path)
+    return read_index_csv(spark, path, MASTER_INDEX)
+
+
+def build_index_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the master index (partitioned by split and delivery), the
+    recognition index per split, the bitext per language and the quarantined
+    segment lines; rerunning for a delivery replaces its partitions."""
+    from ..sources.writers import replace_partitions, write_table
+    c = Corpus(spark, folder)
+    write_table(ix.segment_quarantine(c.segment_lines), f"{out}/quarantine", ["archive"])
+    replace_partitions(master(spark, folder, keep_delivery=True), f"{out}/master", ["split", "delivery"])
+    stored = spark.read.parquet(f"{out}/master")
+    write_table(ix.asr_index(stored), f"{out}/asr_index", ["split"])
+    write_table(ix.bitext_long(stored), f"{out}/bitext", ["lang"])
+    return stored
+
+
+def upsert_master_index(spark: SparkSession, folder: str, delivery: str | None = None) -> DataFrame:
+    """The index of all other deliveries merged with a newly built delivery
+    (by default the last one): rows of that delivery are replaced, never added."""
+    c = Corpus(spark, folder)
+    if delivery is None:
+        delivery = c.segment_lines.select(F.max(ix.delivery_of("archive"))).first()[0] or ""
+    of_delivery = ix.delivery_of("archive") == delivery
+    existing = ix.master_index(c.segment_lines.filter(~of_delivery), c.text_lines.filter(~of_delivery),
+                               keep_delivery=True)
+    batch = ix.master_index(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery),
+                            keep_delivery=True)
+    merged = existing.filter(F.col("delivery") != delivery).unionByName(batch)
+    return merged.drop("delivery")
+
+
+def upsert_delivery_job(spark: SparkSession, folder: str, out: str, delivery: str) -> None:
+    """Rebuild one delivery into the stored master index at ``out/master``;
+    only that delivery's partitions are replaced, so a rerun is idempotent."""
+    from ..sources.writers import replace_partitions
+    c = Corpus(spark, folder)
+    of_delivery = ix.delivery_of("archive") == delivery
+    batch = ix.master_index(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery),
+                            keep_delivery=True)
+    replace_partitions(batch, f"{out}/master", ["split", "delivery"])
