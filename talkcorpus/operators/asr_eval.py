@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.editdist import char_edit_distance, token_edit_distance
 from ..functions.numbers import ratio_half_up
-from ..functions.text import (has_digit, has_proper_noun, is_noise, normalize_transcript,
+from ..functions.text import (has_digit, strip_or_null, has_proper_noun, is_noise, normalize_transcript,
                               split_spaces, strip_or_null)
 
 ATTACHED_COLUMNS = ["model", "split", "segment_id", "talk_id", "start_time", "end_time",

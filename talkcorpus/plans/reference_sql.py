@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used by
+the tests to check the Spark plans on real tables.  Each query reads the raw
+tables registered as views under their own names."""
+
+ALL: dict[str, str] = {}
