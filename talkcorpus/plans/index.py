@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import index as ix
+from ..functions.text import WHITESPACE
 from ..sources.tables import Corpus
 
 
@@ -172,3 +173,168 @@ def upsert_delivery_job(spark: SparkSession, folder: str, out: str, delivery: st
     batch = ix.master_index(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery),
                             keep_delivery=True)
     replace_partitions(batch, f"{out}/master", ["split", "delivery"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# own names.  It restates what the jobs above return, independently of the
+# Spark plans, and the tests compare both on real tables.
+
+def _re2_class(chars: str) -> str:
+    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
+
+
+_WS = _re2_class(WHITESPACE)
+_TIME = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+# Parsed segment rows (non-blank lines, numbered per member) and stripped
+# sentence lines, shared by the statements below.
+LINES_SQL_CTE = f"""
+seg_raw AS (
+  SELECT archive, member, line_no, line,
+         regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS stripped,
+         split_part(member, '/', 1) AS pair, split_part(member, '/', 3) AS split_dir,
+         regexp_extract(member, '^(.*)/[^/]*$', 1) AS folder
+  FROM segment_lines),
+seg_num AS (
+  SELECT *, CASE WHEN split_dir = 'dev' THEN 'valid' ELSE split_dir END AS split,
+         CAST(row_number() OVER (PARTITION BY archive, member ORDER BY line_no) - 1 AS BIGINT) AS seg_no,
+         regexp_split_to_array(stripped, '{_WS}+') AS f
+  FROM seg_raw WHERE stripped <> ''),
+segs AS (
+  SELECT archive, member, line_no, line, stripped, pair, split, split_dir, folder, seg_no,
+         len(f) AS n_fields, f[1] AS segment_id, f[2] AS talk_id,
+         CASE WHEN regexp_full_match(f[3], '{_TIME}') THEN CAST(f[3] AS DOUBLE) END AS start_time,
+         CASE WHEN regexp_full_match(f[4], '{_TIME}') THEN CAST(f[4] AS DOUBLE) END AS end_time
+  FROM seg_num),
+sents AS (
+  SELECT archive, split_part(member, '/', 1) AS pair,
+         CASE WHEN split_part(member, '/', 3) = 'dev' THEN 'valid' ELSE split_part(member, '/', 3) END AS split,
+         split_part(member, '/', 3) AS split_dir,
+         string_split(member, '.')[-1] AS lang, line_no,
+         regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS text,
+         regexp_extract(member, '^(.*)/[^/]*$', 1) AS folder,
+         string_split(member, '/')[-1] AS file
+  FROM text_lines),
+aligned AS (
+  SELECT s.archive, s.pair, s.split, t.lang, s.seg_no, s.segment_id, nullif(t.text, '') AS text
+  FROM segs s JOIN sents t
+    ON s.archive = t.archive AND s.folder = t.folder AND s.seg_no = t.line_no
+   AND t.file = s.split_dir || '.' || string_split(s.pair, '-')[-1]),
+master AS (
+  SELECT b.split, b.segment_id, b.talk_id, b.start_time, b.end_time,
+         'data/temp/fr-fr/data/' || b.split_dir || '/wav/' || b.talk_id || '.flac' AS wav_path,
+         fr.text AS text_fr, en.text AS text_en, es.text AS text_es, pt.text AS text_pt
+  FROM segs b
+  LEFT JOIN (SELECT split, segment_id, text FROM aligned WHERE pair = 'fr-fr') fr USING (split, segment_id)
+  LEFT JOIN (SELECT split, segment_id, text FROM aligned WHERE pair = 'fr-en') en USING (split, segment_id)
+  LEFT JOIN (SELECT split, segment_id, text FROM aligned WHERE pair = 'fr-es') es USING (split, segment_id)
+  LEFT JOIN (SELECT split, segment_id, text FROM aligned WHERE pair = 'fr-pt') pt USING (split, segment_id)
+  WHERE b.pair = 'fr-fr'),
+asr AS (
+  SELECT split, segment_id, talk_id, start_time, end_time, wav_path, text_fr FROM master
+  WHERE text_fr IS NOT NULL)"""
+
+LIST_TEXT_MEMBERS_SQL = """
+SELECT archive, member, size_bytes FROM archive_members
+WHERE member LIKE '%segments%' OR suffix(member, '.yaml') OR suffix(member, '.fr') OR suffix(member, '.en')
+   OR suffix(member, '.es') OR suffix(member, '.pt') OR suffix(member, '.txt')"""
+
+PARSE_SEGMENTS_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT archive, pair, split, split_dir, seg_no, segment_id, talk_id, start_time, end_time FROM segs"""
+
+SEGMENT_QUARANTINE_SQL = f"""WITH {LINES_SQL_CTE},
+checked AS (
+  SELECT *, lag(stripped) OVER (PARTITION BY archive, member ORDER BY seg_no) AS prev FROM segs)
+SELECT archive, member, line_no,
+       CASE WHEN n_fields < 4 THEN 'fields'
+            WHEN start_time IS NULL OR end_time IS NULL THEN 'time'
+            WHEN end_time < start_time THEN 'order'
+            WHEN stripped = prev THEN 'repeat' END AS reason, line
+FROM checked
+WHERE n_fields < 4 OR start_time IS NULL OR end_time IS NULL OR end_time < start_time
+   OR stripped = prev"""
+
+NUMBER_SENTENCE_LINES_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT archive, pair, split, split_dir, lang, line_no, text FROM sents"""
+
+ALIGN_SENTENCES_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT archive, pair, split, lang, seg_no, segment_id, text FROM aligned"""
+
+BUILD_MASTER_INDEX_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT * FROM master"""
+
+ASR_INDEX_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT * FROM asr"""
+
+BITEXT_LONG_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT split, lang, segment_id, text_fr AS text_src, text_tgt FROM (
+  SELECT split, 'en' AS lang, segment_id, text_fr, text_en AS text_tgt FROM master
+  UNION ALL SELECT split, 'es', segment_id, text_fr, text_es FROM master
+  UNION ALL SELECT split, 'pt', segment_id, text_fr, text_pt FROM master)
+WHERE text_fr IS NOT NULL AND text_tgt IS NOT NULL"""
+
+LENGTH_MISMATCH_REPORT_SQL = f"""WITH {LINES_SQL_CTE},
+s AS (SELECT archive, pair, split_dir, count(*) AS n FROM seg_raw WHERE stripped <> ''
+      GROUP BY ALL),
+s0 AS (SELECT DISTINCT archive, pair, split_dir FROM seg_raw),
+l AS (SELECT archive, pair, split_dir, count(*) AS n FROM sents
+      WHERE file = split_dir || '.' || string_split(pair, '-')[-1] GROUP BY ALL),
+k AS (SELECT archive, pair, split_dir FROM s0 UNION SELECT archive, pair, split_dir FROM l)
+SELECT k.archive, k.pair, k.split_dir, CAST(coalesce(s.n, 0) AS BIGINT) AS n_segments,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS n_lines,
+       CAST(least(coalesce(s.n, 0), coalesce(l.n, 0)) AS BIGINT) AS aligned,
+       CAST(abs(coalesce(s.n, 0) - coalesce(l.n, 0)) AS BIGINT) AS cut
+FROM k LEFT JOIN s USING (archive, pair, split_dir) LEFT JOIN l USING (archive, pair, split_dir)"""
+
+DUPLICATE_SEGMENT_IDS_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT pair, split, segment_id, count(*) AS n FROM segs GROUP BY ALL HAVING count(*) > 1"""
+
+RAW_DATASET_OVERVIEW_SQL = f"""WITH {LINES_SQL_CTE},
+fr AS (SELECT split, count(DISTINCT talk_id) AS talks, count(*) AS segments FROM segs
+       WHERE pair = 'fr-fr' GROUP BY split),
+l AS (SELECT split, lang, count(*) AS n FROM sents
+      WHERE pair IN ('fr-fr', 'fr-en', 'fr-es', 'fr-pt')
+        AND file = split_dir || '.' || string_split(pair, '-')[-1] GROUP BY ALL)
+SELECT split, talks, segments,
+       CAST(coalesce((SELECT n FROM l WHERE l.split = fr.split AND lang = 'fr'), 0) AS BIGINT) AS lines_fr,
+       CAST(coalesce((SELECT n FROM l WHERE l.split = fr.split AND lang = 'en'), 0) AS BIGINT) AS lines_en,
+       CAST(coalesce((SELECT n FROM l WHERE l.split = fr.split AND lang = 'es'), 0) AS BIGINT) AS lines_es,
+       CAST(coalesce((SELECT n FROM l WHERE l.split = fr.split AND lang = 'pt'), 0) AS BIGINT) AS lines_pt
+FROM fr"""
+
+# Durations are summed as exact decimals; report values are rounded half up
+# on integers (nanoseconds) so that both engines decide ties alike.
+DATASET_STATS_SQL = f"""WITH {LINES_SQL_CTE},
+g AS (
+  SELECT split, count(DISTINCT talk_id) AS talks, count(text_fr) AS segments_fr,
+         CAST(sum(CAST(end_time AS DECIMAL(30,9)) - CAST(start_time AS DECIMAL(30,9))) * 1000000000 AS HUGEINT) AS ns,
+         count(CAST(end_time AS DECIMAL(30,9)) - CAST(start_time AS DECIMAL(30,9))) AS n,
+         count(text_en) AS pairs_en, count(text_es) AS pairs_es, count(text_pt) AS pairs_pt
+  FROM master GROUP BY split)
+SELECT split, talks, segments_fr,
+       CASE WHEN n > 0 THEN CAST((ns * 200 + 3600000000000) // 7200000000000 AS DOUBLE) / 100 ELSE 0.0 END AS hours,
+       CASE WHEN n > 0 THEN CAST((ns * 200 + n * 1000000000) // (n * 2000000000) AS DOUBLE) / 100 ELSE 0.0 END
+         AS mean_seconds,
+       pairs_en, CASE WHEN segments_fr > 0 THEN CAST((pairs_en * 20000 + segments_fr) // (2 * segments_fr) AS DOUBLE) / 100 ELSE 0.0 END AS pct_en,
+       pairs_es, CASE WHEN segments_fr > 0 THEN CAST((pairs_es * 20000 + segments_fr) // (2 * segments_fr) AS DOUBLE) / 100 ELSE 0.0 END AS pct_es,
+       pairs_pt, CASE WHEN segments_fr > 0 THEN CAST((pairs_pt * 20000 + segments_fr) // (2 * segments_fr) AS DOUBLE) / 100 ELSE 0.0 END AS pct_pt
+FROM g"""
+
+AUDIO_VOLUME_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT CASE WHEN grouping(split) = 1 THEN 'TOTAL' ELSE upper(split) END AS label,
+       count(*) AS segments,
+       coalesce(CAST(sum(CAST(end_time AS DECIMAL(30,9)) - CAST(start_time AS DECIMAL(30,9))) AS DOUBLE), 0) / 3600
+         AS hours
+FROM asr GROUP BY ROLLUP (split)"""
+
+FIRST_TALK_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT split, arg_min(talk_id, (archive, seg_no)) AS talk_id FROM segs
+WHERE pair = 'fr-fr' AND split = 'valid' GROUP BY split"""
+
+RECORDING_INVENTORY_SQL = """
+WITH flac AS (SELECT * FROM archive_members WHERE suffix(member, '.flac'))
+SELECT archive, count(*) AS n_recordings, CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       CAST((SELECT count(*) FROM recordings r WHERE r.archive = f.archive
+              AND r.member IN (SELECT member FROM flac f2 WHERE f2.archive = f.archive)) AS BIGINT) AS n_headers
+FROM flac f GROUP BY archive"""
