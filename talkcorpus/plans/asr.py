@@ -133,3 +133,13 @@ def latest_hypotheses_job(spark: SparkSession, folder: str, store: str) -> None:
     """Write the current results table, replacing the partitions of the models present."""
     from ..sources.writers import replace_partitions
     replace_partitions(latest_hypotheses(spark, folder), store, ["model"])
+
+
+# Reference SQL (DuckDB): latest output per key, ties decided as the job does.
+REFERENCE_SQL_QUERIES = ("latest_hypotheses",)
+
+LATEST_HYPOTHESES_SQL = """
+SELECT segment_id, model, talk_id, hypothesis, decoded_at
+FROM (SELECT DISTINCT segment_id, model, talk_id, hypothesis, decoded_at FROM asr_hypotheses)
+QUALIFY row_number() OVER (PARTITION BY segment_id, model
+                           ORDER BY decoded_at DESC, hypothesis IS NULL, hypothesis, talk_id) = 1"""

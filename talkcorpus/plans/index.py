@@ -233,7 +233,13 @@ master AS (
   WHERE b.pair = 'fr-fr'),
 asr AS (
   SELECT split, segment_id, talk_id, start_time, end_time, wav_path, text_fr FROM master
-  WHERE text_fr IS NOT NULL)"""
+  WHERE text_fr IS NOT NULL),
+bitext AS (
+  SELECT split, lang, segment_id, text_fr AS text_src, text_tgt FROM (
+    SELECT split, 'en' AS lang, segment_id, text_fr, text_en AS text_tgt FROM master
+    UNION ALL SELECT split, 'es', segment_id, text_fr, text_es FROM master
+    UNION ALL SELECT split, 'pt', segment_id, text_fr, text_pt FROM master)
+  WHERE text_fr IS NOT NULL AND text_tgt IS NOT NULL)"""
 
 LIST_TEXT_MEMBERS_SQL = """
 SELECT archive, member, size_bytes FROM archive_members
@@ -268,11 +274,7 @@ ASR_INDEX_SQL = f"""WITH {LINES_SQL_CTE}
 SELECT * FROM asr"""
 
 BITEXT_LONG_SQL = f"""WITH {LINES_SQL_CTE}
-SELECT split, lang, segment_id, text_fr AS text_src, text_tgt FROM (
-  SELECT split, 'en' AS lang, segment_id, text_fr, text_en AS text_tgt FROM master
-  UNION ALL SELECT split, 'es', segment_id, text_fr, text_es FROM master
-  UNION ALL SELECT split, 'pt', segment_id, text_fr, text_pt FROM master)
-WHERE text_fr IS NOT NULL AND text_tgt IS NOT NULL"""
+SELECT * FROM bitext"""
 
 LENGTH_MISMATCH_REPORT_SQL = f"""WITH {LINES_SQL_CTE},
 s AS (SELECT archive, pair, split_dir, count(*) AS n FROM seg_raw WHERE stripped <> ''

@@ -65,3 +65,13 @@ def mt_scores_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     report = mt.mt_scores(pairs)
     write_table(report, f"{out}/mt_scores")
     return spark.read.parquet(f"{out}/mt_scores")
+
+
+# Reference SQL (DuckDB): latest output per key, ties decided as the job does.
+REFERENCE_SQL_QUERIES = ("latest_mt_outputs",)
+
+LATEST_MT_OUTPUTS_SQL = """
+SELECT segment_id, tgt_lang, system, prediction, produced_at
+FROM (SELECT DISTINCT segment_id, tgt_lang, system, prediction, produced_at FROM mt_outputs)
+QUALIFY row_number() OVER (PARTITION BY segment_id, tgt_lang, system
+                           ORDER BY produced_at DESC, prediction IS NULL, prediction) = 1"""
