@@ -4,6 +4,7 @@ samples of the bitext."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import batching as bt
 from ..operators import sampling as sp
@@ -65,3 +66,14 @@ def tokenize_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     from ..sources.writers import write_table
     write_table(tokenize_pairs(spark, folder), out, ["split", "lang"])
     return spark.read.parquet(out)
+
+
+def train_subword_vocab(spark: SparkSession, folder: str, vocab_size: int = 8000,
+                        merges_per_round: int = 128) -> DataFrame:
+    """A byte-pair vocabulary per language (fr, en, es, pt) learned from the
+    training split of the master index only; ids 0–3 are the special pieces."""
+    from ..operators.subword_training import train_bpe
+    m = pix.master(spark, folder).filter(F.col("split") == "train")
+    stack = ", ".join(f"'{l}', text_{l}" for l in ("fr", "en", "es", "pt"))
+    texts = m.select(F.expr(f"stack(4, {stack}) as (lang, text)")).filter(F.col("text").isNotNull())
+    return train_bpe(texts, vocab_size, merges_per_round)
