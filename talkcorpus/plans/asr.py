@@ -143,3 +143,12 @@ SELECT segment_id, model, talk_id, hypothesis, decoded_at
 FROM (SELECT DISTINCT segment_id, model, talk_id, hypothesis, decoded_at FROM asr_hypotheses)
 QUALIFY row_number() OVER (PARTITION BY segment_id, model
                            ORDER BY decoded_at DESC, hypothesis IS NULL, hypothesis, talk_id) = 1"""
+
+
+def transcribe_segments(clips: DataFrame, make_model) -> DataFrame:
+    """(split, segment_id, talk_id, text_pred): every clip (``wav`` bytes,
+    e.g. from ``slice_segments``) run through the recogniser built by
+    ``make_model()``, transcripts stripped; a missing clip gives null."""
+    from ..operators.predict import predict_column
+    return predict_column(clips.select("split", "segment_id", "talk_id", "wav"), "wav", "text_pred",
+                          make_model).drop("wav")

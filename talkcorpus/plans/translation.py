@@ -75,3 +75,22 @@ SELECT segment_id, tgt_lang, system, prediction, produced_at
 FROM (SELECT DISTINCT segment_id, tgt_lang, system, prediction, produced_at FROM mt_outputs)
 QUALIFY row_number() OVER (PARTITION BY segment_id, tgt_lang, system
                            ORDER BY produced_at DESC, prediction IS NULL, prediction) = 1"""
+
+
+def translate_bitext(spark: SparkSession, folder: str, make_model, split: str | None = None) -> DataFrame:
+    """Every bitext source sentence (optionally of one split) run through the
+    model built by ``make_model()``; ``prediction`` is the stripped output."""
+    from pyspark.sql import functions as F
+    from ..operators.predict import predict_column
+    bitext = pix.bitext_long(spark, folder)
+    if split is not None:
+        bitext = bitext.filter(F.col("split") == split)
+    return predict_column(bitext.select("split", "lang", "segment_id", "text_src"),
+                          "text_src", "prediction", make_model)
+
+
+def translate_bitext_job(spark: SparkSession, folder: str, out: str, make_model,
+                         split: str | None = None) -> None:
+    """Store the model output per language (one folder per ``lang``)."""
+    from ..sources.writers import write_table
+    write_table(translate_bitext(spark, folder, make_model, split), out, ["lang"])
