@@ -29,7 +29,11 @@ def attach_predictions(asr: DataFrame, latest: DataFrame, models: Sequence[str])
     (stripped; empty or missing → null)."""
     per_model = asr.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
     preds = latest.select("segment_id", "model", strip_or_null("hypothesis").alias("text_pred"))
-    return per_model.join(preds, ["segment_id", "model"], "left").select(*ATTACHED_COLUMNS)
+    # The transcripts are the largest table and grow with the corpus: join by
+    # shuffling both sides on the key rather than broadcasting, so the
+    # per-model rows (and the scoring after them) spread over all partitions.
+    return (per_model.join(preds.hint("shuffle_merge"), ["segment_id", "model"], "left")
+            .select(*ATTACHED_COLUMNS))
 
 
 def normalize_transcripts(attached: DataFrame) -> DataFrame:
