@@ -128,3 +128,28 @@ def resume_transcription(asr: DataFrame, hyps: DataFrame, model: str) -> DataFra
     done = hyps.filter(F.col("model") == model).select("segment_id")
     return (asr.join(done, "segment_id", "left_anti")
             .select(F.lit(model).alias("model"), *asr.columns))
+
+
+def evaluation_summary(attached: DataFrame) -> DataFrame:
+    """``evaluate_asr`` in one pass over the attached rows: the scoring
+    columns are computed only for rows that would be scored, and one
+    aggregation per model gives the scored count, the rows without transcript
+    and the corpus rates (the same sums as ``corpus_rates``)."""
+    both = F.col("text_fr").isNotNull() & F.col("text_pred").isNotNull()
+    d = attached.select("model", F.col("text_pred").isNull().cast("long").alias("_missing"),
+                        F.when(both, normalize_transcript("text_fr")).alias("ref_norm"),
+                        F.when(both, normalize_transcript("text_pred")).alias("hyp_norm"))
+    ok = F.col("ref_norm").isNotNull() & (F.col("ref_norm") != "")
+    ref_w, hyp_w = split_spaces("ref_norm"), split_spaces("hyp_norm")
+    s = d.select("model", "_missing", ok.cast("long").alias("_ok"),
+                 F.when(ok, F.size(ref_w)).cast("long").alias("n_words"),
+                 F.when(ok, token_edit_distance(ref_w, hyp_w)).cast("long").alias("word_ed"),
+                 F.when(ok, F.length("ref_norm")).cast("long").alias("n_chars"),
+                 F.when(ok, char_edit_distance("ref_norm", "hyp_norm")).cast("long").alias("char_ed"))
+    g = s.groupBy("model").agg(F.sum("_ok").alias("segments"), F.sum("_missing").alias("unscored"),
+                               F.sum("n_words").alias("words"), F.sum("word_ed").alias("edits"),
+                               F.sum("n_chars").alias("chars"), F.sum("char_ed").alias("char_edits"))
+    return g.select("model", F.col("segments").cast("long").alias("segments"),
+                    F.col("unscored").cast("long").alias("unscored"),
+                    (F.col("edits") / F.col("words")).alias("wer"),
+                    (F.col("char_edits") / F.col("chars")).alias("cer"))

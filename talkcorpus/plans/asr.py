@@ -87,8 +87,7 @@ def wer_by_talk(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_asr(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: scored segments, rows without transcript, WER and CER."""
-    attached = attach_predictions(spark, folder)
-    return ae.evaluate_asr(attached, ae.score_segments(ae.normalize_transcripts(attached)))
+    return ae.evaluation_summary(attach_predictions(spark, folder))
 
 
 def evaluate_asr_job(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -61,3 +61,12 @@ def test_audio_volume_total_is_sum(spark, sf001):
     parts = [r for k, r in rows.items() if k != "TOTAL"]
     assert rows["TOTAL"]["segments"] == sum(r["segments"] for r in parts)
     assert rows["TOTAL"]["hours"] == pytest.approx(sum(r["hours"] for r in parts))
+
+
+def test_one_pass_evaluation_equals_scored_reports(spark, sf001):
+    from talkcorpus.operators import asr_eval as ae
+    attached = asr.attach_predictions(spark, sf001)
+    two_pass = ae.evaluate_asr(attached, ae.score_segments(ae.normalize_transcripts(attached)))
+    assert sorted(map(tuple, asr.evaluate_asr(spark, sf001).collect())) == sorted(map(tuple, two_pass.collect()))
+    by_model = {r["model"]: (r["segments"], r["wer"], r["cer"]) for r in asr.wer_by_model(spark, sf001).collect()}
+    assert {r["model"]: (r["segments"], r["wer"], r["cer"]) for r in asr.evaluate_asr(spark, sf001).collect()} == by_model
