@@ -49,7 +49,10 @@ def nfkc(text: pd.Series) -> pd.Series:
 
 def word_table(texts: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
     """(lang, syms, n): distinct words of each language as symbol arrays."""
-    words = texts.select(F.col(lang).alias("lang"), F.explode(split_ws(nfkc(F.col(text)))).alias("word"))
+    # Outer generators with an explicit null filter: an inner one makes the
+    # optimizer add a non-empty check that evaluates the array a second time.
+    words = (texts.select(F.col(lang).alias("lang"), F.explode_outer(split_ws(nfkc(F.col(text)))).alias("word"))
+             .filter(F.col("word").isNotNull()))
     counted = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     syms = F.regexp_extract_all(F.concat(F.lit(WORD_MARK), F.col("word")), F.lit("(?s)."), 0)
     return counted.select("lang", syms.alias("syms"), "n")
@@ -60,7 +63,7 @@ def pair_counts(words: DataFrame) -> DataFrame:
     size = F.size("syms")
     pairs = F.when(size > 1, F.arrays_zip(F.slice("syms", 1, size - 1).alias("l"),
                                           F.slice("syms", 2, size - 1).alias("r")))
-    return (words.select("lang", "n", F.explode(pairs).alias("p"))
+    return (words.select("lang", "n", F.explode_outer(pairs).alias("p")).filter(F.col("p").isNotNull())
             .groupBy("lang", F.col("p.l").alias("left"), F.col("p.r").alias("right"))
             .agg(F.sum("n").alias("n")))
 
