@@ -135,7 +135,7 @@ def latest_hypotheses_job(spark: SparkSession, folder: str, store: str) -> None:
 
 
 # Reference SQL (DuckDB): latest output per key, ties decided as the job does.
-REFERENCE_SQL_QUERIES = ("latest_hypotheses",)
+REFERENCE_SQL_QUERIES = ("latest_hypotheses", "normalize_transcripts")
 
 LATEST_HYPOTHESES_SQL = """
 SELECT segment_id, model, talk_id, hypothesis, decoded_at
@@ -151,3 +151,23 @@ def transcribe_segments(clips: DataFrame, make_model) -> DataFrame:
     from ..operators.predict import predict_column
     return predict_column(clips.select("split", "segment_id", "talk_id", "wav"), "wav", "text_pred",
                           make_model).drop("wav")
+
+
+def _normalized_sql(x: str) -> str:
+    ws = pix._WS
+    lowered = f"regexp_replace(lower({x}), '\\p{{P}}', '', 'g')"
+    folded = f"regexp_replace({lowered}, '{ws}{{2,}}', ' ', 'g')"
+    return f"regexp_replace({folded}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+NORMALIZE_TRANSCRIPTS_SQL = f"""WITH {pix.LINES_SQL_CTE},
+latest AS ({LATEST_HYPOTHESES_SQL}),
+models AS (SELECT DISTINCT model FROM asr_hypotheses),
+per_model AS (SELECT m.model, a.split, a.segment_id, a.text_fr FROM asr a, models m),
+attached AS (
+  SELECT p.model, p.split, p.segment_id, p.text_fr,
+         nullif(regexp_replace(l.hypothesis, '^{pix._WS}+|{pix._WS}+$', '', 'g'), '') AS text_pred
+  FROM per_model p LEFT JOIN latest l ON l.segment_id = p.segment_id AND l.model = p.model)
+SELECT model, split, segment_id, {_normalized_sql("text_fr")} AS ref_norm,
+       {_normalized_sql("text_pred")} AS hyp_norm
+FROM attached WHERE text_fr IS NOT NULL AND text_pred IS NOT NULL"""
