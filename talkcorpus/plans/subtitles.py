@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import subtitles as st
 from . import asr as pasr
+from . import index as pix
 
 
 def srt_cues(spark: SparkSession, folder: str, model: str = pasr.DEFAULT_MODEL) -> DataFrame:
@@ -28,3 +29,28 @@ def write_documents_job(docs: DataFrame, text_col: str, out: str) -> None:
     """One UTF-8 text file per talk under ``out/talk_id=<id>/``."""
     (docs.select("talk_id", text_col).repartition("talk_id").write.mode("overwrite")
          .option("lineSep", "").partitionBy("talk_id").text(out))
+
+
+# Reference SQL (DuckDB): cues of the default model, stamps rounded once to
+# whole milliseconds (half up) on the exact decimal value.
+REFERENCE_SQL_QUERIES = ("srt_cues",)
+
+
+def _stamp_sql(x: str) -> str:
+    ms = f"CAST(round(CAST({x} AS DECIMAL(30,9)) * 1000, 0) AS BIGINT)"
+    return (f"printf('%02d:%02d:%02d,%03d', {ms} // 3600000, ({ms} // 60000) % 60, "
+            f"({ms} // 1000) % 60, {ms} % 1000)")
+
+
+SRT_CUES_SQL = f"""WITH {pix.LINES_SQL_CTE},
+latest AS ({pasr.LATEST_HYPOTHESES_SQL}),
+rows AS (
+  SELECT a.talk_id, a.segment_id, a.start_time, a.end_time,
+         nullif(regexp_replace(l.hypothesis, '^{pix._WS}+|{pix._WS}+$', '', 'g'), '') AS text
+  FROM asr a JOIN latest l ON l.segment_id = a.segment_id AND l.model = '{pasr.DEFAULT_MODEL}'
+  WHERE a.start_time IS NOT NULL AND a.end_time IS NOT NULL)
+SELECT talk_id,
+       CAST(row_number() OVER (PARTITION BY talk_id ORDER BY start_time, segment_id, end_time, text) AS INTEGER)
+         AS cue_no,
+       segment_id, {_stamp_sql("start_time")} AS start_ts, {_stamp_sql("end_time")} AS end_ts, text
+FROM rows WHERE text IS NOT NULL"""

@@ -11,6 +11,7 @@ from talkcorpus.plans import index as pix
 from talkcorpus.plans import training as ptr
 from talkcorpus.plans import asr as pasr
 from talkcorpus.plans import audio as pau
+from talkcorpus.plans import subtitles as psub
 from talkcorpus.plans import translation as ptl
 
 from .reference_sql import compare, duck
@@ -33,7 +34,7 @@ CASES = {
     "recording_inventory": (pix.recording_inventory, pix.RECORDING_INVENTORY_SQL),
 }
 CASES.update({name: (getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
-              for mod in (ptr, pasr, pau, ptl)
+              for mod in (ptr, pasr, pau, ptl, psub)
               for name in getattr(mod, "REFERENCE_SQL_QUERIES", ())})
 
 
