@@ -262,11 +262,8 @@ def audio_volume(asr: DataFrame) -> DataFrame:
 
 def list_text_members(archive_members: DataFrame) -> DataFrame:
     """Listing rows the indexer extracts: text and metadata, never recordings."""
-    m = F.col("member")
-    keep = m.contains("segments")
-    for ext in (".yaml", ".fr", ".en", ".es", ".pt", ".txt"):
-        keep = keep | m.endswith(ext)
-    return archive_members.filter(keep).select("archive", "member", "size_bytes")
+    from ..sources.archives import text_member
+    return archive_members.filter(text_member(F.col("member"))).select("archive", "member", "size_bytes")
 
 
 def recording_inventory(archive_members: DataFrame, recordings: DataFrame) -> DataFrame:
