@@ -20,6 +20,13 @@ def segment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ix.segment_quarantine(Corpus(spark, folder).segment_lines)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive and reason, how many segment lines were quarantined: the
+    check a delivery gets before its index is trusted."""
+    q = ix.segment_quarantine(Corpus(spark, folder).segment_lines)
+    return q.groupBy("archive", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def number_sentence_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stripped, numbered sentences with pair, split and language."""
     return ix.number_sentence_lines(Corpus(spark, folder).text_lines).drop("folder", "file")
@@ -340,3 +347,6 @@ SELECT archive, count(*) AS n_recordings, CAST(sum(size_bytes) AS BIGINT) AS byt
        CAST((SELECT count(*) FROM recordings r WHERE r.archive = f.archive
               AND r.member IN (SELECT member FROM flac f2 WHERE f2.archive = f.archive)) AS BIGINT) AS n_headers
 FROM flac f GROUP BY archive"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH q AS ({SEGMENT_QUARANTINE_SQL})
+SELECT archive, reason, count(*) AS lines FROM q GROUP BY ALL"""

@@ -20,6 +20,7 @@ CASES = {
     "list_text_members": (pix.list_text_members, pix.LIST_TEXT_MEMBERS_SQL),
     "parse_segments": (pix.parse_segments, pix.PARSE_SEGMENTS_SQL),
     "segment_quarantine": (pix.segment_quarantine, pix.SEGMENT_QUARANTINE_SQL),
+    "quarantine_summary": (pix.quarantine_summary, pix.QUARANTINE_SUMMARY_SQL),
     "number_sentence_lines": (pix.number_sentence_lines, pix.NUMBER_SENTENCE_LINES_SQL),
     "align_sentences": (pix.align_sentences, pix.ALIGN_SENTENCES_SQL),
     "build_master_index": (pix.build_master_index, pix.BUILD_MASTER_INDEX_SQL),
