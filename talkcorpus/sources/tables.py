@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 
@@ -63,3 +64,19 @@ class Corpus:
     @cached_property
     def subword_vocab(self) -> DataFrame:
         return self.table("subword_vocab")
+
+
+def load_splits(spark: SparkSession, paths: dict[str, str], schema=None, fmt: str = "parquet",
+                **options) -> DataFrame:
+    """Several files as one table with a ``split`` column naming each file's
+    split (e.g. {"train": ..., "valid": ...}); columns are matched by name."""
+    out = None
+    for split, path in paths.items():
+        reader = spark.read.format(fmt).options(**options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        part = reader.load(path).withColumn("split", F.lit(split))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no split paths given")
+    return out
