@@ -70,3 +70,13 @@ def test_one_pass_evaluation_equals_scored_reports(spark, sf001):
     assert sorted(map(tuple, asr.evaluate_asr(spark, sf001).collect())) == sorted(map(tuple, two_pass.collect()))
     by_model = {r["model"]: (r["segments"], r["wer"], r["cer"]) for r in asr.wer_by_model(spark, sf001).collect()}
     assert {r["model"]: (r["segments"], r["wer"], r["cer"]) for r in asr.evaluate_asr(spark, sf001).collect()} == by_model
+
+
+def test_streaming_restart_counts_nothing_twice(spark, sf0001, tmp_path):
+    store, ckpt = str(tmp_path / "results"), str(tmp_path / "checkpoint")
+    first = sorted(map(tuple, streaming.streaming_asr_wer(spark, sf0001, store, ckpt).collect()))
+    again = sorted(map(tuple, streaming.streaming_asr_wer(spark, sf0001, store, ckpt).collect()))
+    assert first == again
+    latest = streaming.streaming_latest_hypotheses(spark, sf0001, str(tmp_path / "latest"), str(tmp_path / "ck2"))
+    assert latest.count() == latest.select("segment_id", "model").distinct().count()
+    assert latest.count() == asr.latest_hypotheses(spark, sf0001).count()
