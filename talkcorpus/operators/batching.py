@@ -27,16 +27,21 @@ def assign_batches(pairs: DataFrame, size: int = 32, seed: int = 42,
                               out="_rank")
     ordered = ordered.withColumn("batch_id", F.floor(F.col("_rank") / size).cast("long")).drop("_rank")
 
-    train = pairs.filter(is_train).withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    # The shuffle key hashes the row's keys only, so bucket sizes and batch
+    # offsets come from key-only counts and the (possibly costly) columns of
+    # the rows are computed once, in the numbering pass.
+    train = pairs.filter(is_train).withColumn("_h", F.xxhash64(F.lit(seed), "split", "lang", "segment_id"))
     n_buckets = (train.groupBy("split", "lang").agg(F.count(F.lit(1)).alias("_n"))
                  .select("split", "lang", F.greatest(F.ceil(F.col("_n") / bucket_rows), F.lit(1)).alias("_nb")))
     train = train.join(F.broadcast(n_buckets), ["split", "lang"]).withColumn("_b", F.pmod("_h", "_nb"))
-    w = Window.partitionBy("split", "lang", "_b").orderBy("_h", *cols)
-    train = train.withColumn("_local", F.floor((F.row_number().over(w) - 1) / size))
-    per_bucket = train.groupBy("split", "lang", "_b").agg((F.max("_local") + 1).alias("_batches"))
+    per_bucket = train.groupBy("split", "lang", "_b").agg(F.ceil(F.count(F.lit(1)) / size).alias("_batches"))
     before = Window.partitionBy("split", "lang").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("split", "lang", "_b", F.coalesce(F.sum("_batches").over(before), F.lit(0)).alias("_off"))
-    train = (train.join(offsets, ["split", "lang", "_b"])
+    w = Window.partitionBy("split", "lang", "_b").orderBy("_h", *cols)
+    train = train.withColumn("_local", F.floor((F.row_number().over(w) - 1) / size))
+    # One offset row per bucket, and a bucket holds ``bucket_rows`` rows: the
+    # table is at most rows / 2^20 entries, small enough to broadcast.
+    train = (train.join(F.broadcast(offsets), ["split", "lang", "_b"])
              .withColumn("batch_id", (F.col("_off") + F.col("_local")).cast("long")))
     return ordered.select(*cols, "batch_id").unionByName(train.select(*cols, "batch_id"))
 
