@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, decontamination, line_dedup, substring_dedup
+from . import byte_pairs, chat_tree, decontamination, language, line_dedup, near_duplicates, quality, substring_dedup, toxicity
+from . import fingerprints as prints
+from .tables import fold_of, stored
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -49,6 +51,65 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                       digest(F.array_join(items, ",")).alias("items_sha256"), "contaminated")
 
 
+def near_duplicates_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to: texts of which
+    0.8 or more is the same, in runs of five words."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs, similarity=0.8, size=5)
+
+
+def labelled(spark: SparkSession, docs: DataFrame, folder: str, label: str) -> DataFrame:
+    """(doc_id, text, label) of the documents that have this label."""
+    labels = table(spark, folder, "labels").filter(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality.  Every fifth document by the
+    hash of its id is held out from learning."""
+    docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), fold_of("doc_id", 5) == 0
+    machine = quality.train(labelled(spark, docs, folder, "quality").filter(~held_out))
+    out = quality.score_quality(docs, machine).withColumnRenamed("quality", "score")
+    return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document.  Every third document by the hash of its
+    id is held out from learning."""
+    docs, held_out = table(spark, folder, "documents").select("doc_id", "text", "lang"), fold_of("doc_id", 3) == 1
+    out = language.identify(docs.select("doc_id", "text"), language.train(docs.filter(~held_out)))
+    return out.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_unsure")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic.  Every fourth document by the hash of
+    its id is held out from learning."""
+    docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), fold_of("doc_id", 4) == 2
+    field = toxicity.train(labelled(spark, docs, folder, "toxic").filter(~held_out))
+    out = toxicity.score_toxicity(docs, field)
+    return out.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def compared_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of an edited version, and how alike it is to
+    that version and to the document ``next_id``: from rows of (doc_id, next_id,
+    text, edited)."""
+    signed = prints.fingerprint(prints.fingerprint(versions, "text", "fingerprint"), "edited", "edited_fingerprint")
+    signed = stored(signed.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), digest(F.col("edited")).alias("edited_sha256"),
+                                  "fingerprint", "edited_fingerprint"), "fingerprints")
+    pairs = signed.join(signed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")), "next_id")
+    out = prints.compare(prints.compare(pairs, "fingerprint", "edited_fingerprint", "near_edited"), "fingerprint", "next_fingerprint", "near_next")
+    return out.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def packed_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations packed as prefix trees, and each one read back from its pack."""
+    out = chat_tree.read_conversations(chat_tree.pack_conversations(rows))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return out.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
+                      F.length("loss_text").cast("long").alias("loss_chars"), digest(F.col("loss_text")).alias("loss_sha256"), "formatted_chars")
+
+
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without lines that ten documents share."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
