@@ -7,10 +7,10 @@ weight, to random registers; a register keeps the shingle that came first, and a
 is done as soon as no later arrival can win.  Texts that share a band of registers
 are candidates, whose true likeness is then computed from the texts.
 
-In small bands all texts meet.  A band can also be shared by very many texts, which
-are never paired off: in each round its most central text meets the others and
-then leaves the band, and texts that already belong together are not compared
-again.  This goes on until a round of all bands finds no link any more.
+A band can be shared by very many texts, which are never paired off: in each round
+its most central texts meet the others and then leave the band (a band of
+up to six texts is done at once), and texts that already belong together are
+not compared again.  This goes on until a round finds no link any more.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from .tables import free_name, rows_from, stored
 NO_ID = -(1 << 63)
 #: Bits of a shingle's hash; the text's number takes the others while sorting.
 SHINGLE_BITS = 44
-#: Bands with no more texts than this are compared at once, all with all.
-SMALL_BAND = 6
+#: Texts of each band that meet all others of it in one round.
+LEADERS = 5
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,19 +90,22 @@ def components(links: DataFrame) -> DataFrame:
     """(node, root) of all nodes of ``links`` (a, b): the root is the smallest
     node that they are connected with.  Each round links the neighbours of a node
     to the smallest of them, until nothing changes."""
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "edges")
-    before = None
+    before = state(edges)
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(
-            least.filter("root < a").select("a", F.col("root").alias("b"))).distinct()
+        # Larger neighbours go to the smallest one, and so does the node itself.
+        large = both.join(least, "a").filter("b > a or b = root").select(F.greatest("a", "b").alias("a"), "root").filter("a != root").toDF("a", "b")
         least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).filter("a != b").union(least.select("a", F.col("root").alias("b"))).distinct()
+        small = large.join(least, "a").select(F.inline(F.array(F.struct("b", "root"), F.struct(F.col("a").alias("b"), "root")))).filter("b != root").toDF("a", "b").distinct()
         edges = stored(small, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = state(edges)
         if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return edges.toDF("node", "root")
         before = now
 
 
@@ -110,16 +113,17 @@ def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of texts to compare, and the members that are left for later.
 
     ``members`` has (band, node, degree, root): texts of one root are known to
-    belong together.  Bands of one root are finished.  In small bands all texts
-    meet; of large ones, the text with the highest degree meets the others.
+    belong together, and bands of one root are finished.  In the others, the
+    LEADERS texts of the highest degree meet all others.
     """
-    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("degree", "node", "root")).alias("leader")).filter("low < high")
-    open_ = members.join(bands, "band")
-    led = open_.filter((F.col("n") > SMALL_BAND) & (F.col("root") != F.col("leader.root"))).select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
-    few = open_.filter(F.col("n") <= SMALL_BAND).select("band", "node", "root")
-    met = few.join(few.select("band", F.col("node").alias("b"), F.col("root").alias("root_b")), "band").filter("node < b and root != root_b").select(F.col("node").alias("a"), "b")
-    later = open_.filter((F.col("n") > SMALL_BAND) & (F.col("node") != F.col("leader.node"))).select("band", "node", "degree")
-    return led.union(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), later
+    first = Window.partitionBy("band").orderBy(F.desc("degree"), "node")
+    leaders = members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS).groupBy("band").agg(F.collect_list(F.struct("node", "root")).alias("leaders"))
+    open_ = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").join(leaders, "band").select("band", "leaders")
+    # Written out, so that the join below can split a band that very many texts share.
+    met = members.join(stored(open_, "bands"), "band")
+    pairs = met.select("node", "root", F.inline(F.transform("leaders", lambda x: F.struct(x["node"].alias("leader"), x["root"].alias("leader_root"))))).filter("root != leader_root")
+    later = met.filter(~F.exists("leaders", lambda x: x["node"] == F.col("node"))).select("band", "node", "degree")
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), later
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 20, rows: int = 4,
