@@ -98,7 +98,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, doc_id: str = "doc
 
     found = stored(rows_from(texts.join(shared, "id").select("id", "text", "anchors", F.xxhash64("text").alias("copy")),
                              "window long, id long, copy long, start int", windows_of), "windows")
-    first = found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("window", "first")
+    # Written out, so that the join can split a passage that very many documents share.
+    first = stored(found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("window", "first"), "first")
     later = (found.join(first, "window").filter("id > first").groupBy(F.col("id").alias(key), F.col("copy").alias(copy))
              .agg(F.collect_list("start").alias(gone)))
 
