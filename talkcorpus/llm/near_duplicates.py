@@ -96,12 +96,12 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "edges")
     before = state(edges)
     while True:
-        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         # Larger neighbours go to the smallest one, and so does the node itself.
         large = both.join(least, "a").filter("b > a or b = root").select(F.greatest("a", "b").alias("a"), "root").filter("a != root").toDF("a", "b")
         least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").select(F.inline(F.array(F.struct("b", "root"), F.struct(F.col("a").alias("b"), "root")))).filter("b != root").toDF("a", "b").distinct()
+        small = large.join(least, "a").select("b", "root").filter("b != root").union(least).toDF("a", "b").distinct()
         edges = stored(small, "edges")
         now = state(edges)
         if now == before:
@@ -163,11 +163,15 @@ def _sketched(docs: DataFrame, similarity: float, size: int, bands: int, rows: i
     degrees = shared.groupBy("node").agg(F.sum("n").alias("degree"))
     members = stored(shared.join(degrees, "node").select("band", "node", "degree"), "members")
 
+    # Only texts that share a band are ever compared.
+    compared = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "at.id", "at.copy")
+    compared = stored(compared.join(texts, ["id", "copy"]).select("node", "text"), "compared")
+
     def compare(piece: pa.RecordBatch) -> list[pa.Array]:
         alike = pa.array(likeness(piece.column(2), piece.column(3), size) >= similarity)
         return [piece.column(0).filter(alike), piece.column(1).filter(alike)]
 
-    links, roots = None, None
+    roots = None
     while True:
         if roots is None:
             members = members.withColumn("root", F.col("node"))
@@ -177,14 +181,12 @@ def _sketched(docs: DataFrame, similarity: float, size: int, bands: int, rows: i
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             break
-        sides = [nodes.select(F.col("node").alias(s), F.col("at.id").alias("id"), F.col("at.copy").alias("copy")) for s in "ab"]
-        sides = [x.join(pairs.select(s).distinct(), s, "left_semi").join(texts, ["id", "copy"]).select(s, F.col("text").alias(f"text_{s}")) for s, x in zip("ab", sides)]
-        found = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
+        found = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         found = stored(rows_from(found, "a long, b long", compare, "text_a", size=1_000_000), "links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        # Every text is linked to its root, which stands for the links found before.
+        roots = components(found if roots is None else found.union(roots))
         members = later
 
     sketches = sketches.drop("bands")

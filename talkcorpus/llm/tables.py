@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 #: Bytes of text that a numpy function gets at once, unless one text is longer.
 PIECE_BYTES = 2_000_000
 #: And the most texts, so that arrays with some values for each text stay small.
@@ -66,19 +66,11 @@ def rows_from(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch],
     return docs.mapInArrow(run, schema)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``, which all executors reach."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return root.rstrip("/")
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: what follows no
     longer depends on executors that made it."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -109,6 +101,6 @@ def fold_of(doc_id: str, folds: int):
 def free_name(columns: list[str], name: str) -> str:
     """``name``, with underscores added while the table has such a column."""
     taken = {c.lower() for c in columns}
-    while re.sub("`", "", name).lower() in taken:
+    while name.lower() in taken:
         name += "_"
     return name
