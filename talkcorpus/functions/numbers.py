@@ -13,8 +13,8 @@ def ratio_half_up(num, den, digits: int, scale: int = 1) -> Column:
     integers so that ties are decided exactly; 0.0 when ``den`` is 0."""
     num, den = col_of(num).cast("long"), col_of(den).cast("long")
     unit = 10 ** digits
-    q = (num * (2 * scale * unit) + den).cast("decimal(38,0)") / (den * 2).cast("decimal(38,0)")
-    return F.when(den > 0, (F.floor(q) / F.lit(unit)).cast("double")).otherwise(F.lit(0.0))
+    q = F.call_function("div", num * (2 * scale * unit) + den, F.when(den > 0, den * 2))
+    return F.when(den > 0, (q / F.lit(unit)).cast("double")).otherwise(F.lit(0.0))
 
 
 def exact_seconds(c) -> Column:

@@ -4,6 +4,7 @@ transcript per talk, and the file writers for both."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import subtitles as st
 from . import asr as pasr
@@ -26,9 +27,10 @@ def plain_transcripts(spark: SparkSession, folder: str, model: str = pasr.DEFAUL
 
 
 def write_documents_job(docs: DataFrame, text_col: str, out: str) -> None:
-    """One UTF-8 text file per talk under ``out/talk_id=<id>/``."""
-    (docs.select("talk_id", text_col).repartition("talk_id").write.mode("overwrite")
-         .option("lineSep", "").partitionBy("talk_id").text(out))
+    """One UTF-8 text file per talk under ``out/talk_id=<id>/``, ending in a
+    line feed (the writer adds it, so one at the end of the text is not doubled)."""
+    (docs.select("talk_id", F.regexp_replace(text_col, r"\n\z", "").alias(text_col))
+         .repartition("talk_id").write.mode("overwrite").partitionBy("talk_id").text(out))
 
 
 # Reference SQL (DuckDB): cues of the default model, stamps rounded once to

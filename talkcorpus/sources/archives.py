@@ -5,7 +5,7 @@ bytes of the members the indexer extracts (text and metadata, never
 recordings).  It is a Python Data Source with one input partition per
 archive: gzip is not splittable, so parallelism is the number of archives,
 and each task streams its archive once without extracting it to disk.  A
-path that does not exist is skipped.
+path that does not exist fails the read: a corpus without it would be incomplete.
 
 ``member_lines`` turns the carried text members into numbered lines — the
 ``segment_lines`` / ``text_lines`` shape the index jobs read.
@@ -50,8 +50,6 @@ class _ArchiveReader(DataSourceReader):
     def read(self, partition):
         import tarfile
         path = partition.value
-        if not os.path.exists(path):
-            return
         archive = os.path.basename(path)
         with tarfile.open(path, "r|gz") as tar:
             for m in tar:

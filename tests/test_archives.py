@@ -1,12 +1,14 @@
 """Archive source on a small .tgz built by the test: members listed, text
 members carried, recordings never read, lines numbered as Python reads them,
-a missing archive skipped, and the lines feed the segment parser."""
+a missing archive reported, and the lines feed the segment parser."""
 
 from __future__ import annotations
 
 import io
 import tarfile
 
+import pytest
+
 from talkcorpus.operators import index as ix
 from talkcorpus.sources.archives import member_lines, read_archive_members
 
@@ -31,7 +33,7 @@ def make_archive(path):
 def test_read_archive_and_lines(spark, tmp_path):
     path = tmp_path / "talks_b01_fr-fr.tgz"
     make_archive(path)
-    df = read_archive_members(spark, [str(path), str(tmp_path / "missing.tgz")]).cache()
+    df = read_archive_members(spark, [str(path)]).cache()
     listed = {r["member"]: r for r in df.collect()}
     assert len(listed) == 6 and {r["archive"] for r in listed.values()} == {"talks_b01_fr-fr.tgz"}
     assert listed["fr-fr/data/dev/wav/t1.flac"]["content"] is None
@@ -46,3 +48,8 @@ def test_read_archive_and_lines(spark, tmp_path):
     segs = ix.parse_segments(member_lines(df).filter("member like '%/segments'"))
     assert [(r["segment_id"], r["seg_no"], r["split"]) for r in segs.orderBy("seg_no").collect()] == \
         [("s1", 0, "valid"), ("s2", 1, "valid")]
+
+
+def test_missing_archive_fails_the_read(spark, tmp_path):
+    with pytest.raises(Exception, match="missing.tgz"):
+        read_archive_members(spark, [str(tmp_path / "missing.tgz")]).collect()
