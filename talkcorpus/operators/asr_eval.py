@@ -153,3 +153,11 @@ def evaluation_summary(attached: DataFrame) -> DataFrame:
                     F.col("unscored").cast("long").alias("unscored"),
                     (F.col("edits") / F.col("words")).alias("wer"),
                     (F.col("char_edits") / F.col("chars")).alias("cer"))
+
+
+def word_confusions(scored: DataFrame) -> DataFrame:
+    """Per model and pair of differing words, how often one came out as the
+    other; a lost word has hyp_word '', an added one ref_word ''."""
+    from ..functions.alignment import word_differences
+    pairs = scored.select("model", F.explode(word_differences("ref_norm", "hyp_norm")).alias("d"))
+    return pairs.groupBy("model", "d.ref_word", "d.hyp_word").agg(F.count(F.lit(1)).alias("n"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def number_in_blocks(df: DataFrame, group: Sequence[str], order: Sequence, block: Column,
                      out: str = "seq_no") -> DataFrame:
@@ -40,9 +42,14 @@ def number_by_range(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """0-based rank within ``group`` by ``order`` for keys with no numeric
     block (strings, hashes): rows are range-partitioned on (group, order) so
     that each partition holds a contiguous run of the order, numbered locally
-    and shifted by the row counts of the earlier partitions of the group."""
+    and shifted by the row counts of the earlier partitions of the group.
+
+    The ranged rows are written to the checkpoint folder first: both the rows
+    and their counts then see the same partition numbers, whatever Spark
+    computes again."""
     group, order = list(group), list(order)
-    base = df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    base = df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *group).orderBy(*order)
     d = base.withColumn("_local", F.row_number().over(local) - 1)
     counts = base.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import number_by_range
+from .ordering import number_in_blocks
+
+BLOCK_BITS = 16  # leading hash bits that name a block of the shuffled order
 
 
 def row_hash(df: DataFrame, seed: int) -> Column:
@@ -32,7 +34,8 @@ def sample_fraction(df: DataFrame, group: Sequence[str], frac: float, seed: int,
     group = list(group)
     cols = df.columns
     h = df.withColumn("_h", row_hash(df, seed))
-    ranked = number_by_range(h, group, ["_h", *[c for c in cols if c not in group]], out="_rank")
+    ranked = number_in_blocks(h, group, ["_h", *[c for c in cols if c not in group]],
+                              F.shiftright("_h", 64 - BLOCK_BITS), out="_rank")
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     k = F.lit(frac) * F.col("_n")
     k = F.bround(k, 0) if rounding == "half_even" else F.floor(k)

@@ -68,11 +68,10 @@ def pair_counts(words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def top_candidates(pairs: DataFrame, per_lang: int, min_count: int) -> list[tuple]:
+def top_candidates(pairs: DataFrame, per_lang: int) -> list[tuple]:
     """The best ``per_lang`` pairs of each language, (lang, left, right, n)."""
     w = Window.partitionBy("lang").orderBy(F.desc("n"), "left", "right")
-    best = (pairs.filter(F.col("n") >= min_count).withColumn("_rk", F.row_number().over(w))
-            .filter(F.col("_rk") <= per_lang))
+    best = pairs.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= per_lang)
     return [(r["lang"], r["left"], r["right"], int(r["n"]))
             for r in best.select("lang", "left", "right", "n").collect()]
 
@@ -103,30 +102,27 @@ def choose_merges(candidates: list[tuple], per_round: int, room: dict[str, int])
 
 def apply_merges(words: DataFrame, chosen: dict[str, list]) -> DataFrame:
     """Rewrite each word left to right with its language's chosen merges."""
-    keys = [f"{lang}{_SEP}{l}{_SEP}{r}" for lang, ps in chosen.items() for l, r in ps]
-    vals = [l + r for ps in chosen.values() for l, r in ps]
-    merges = F.create_map(*[x for kv in zip(keys, vals) for x in (F.lit(kv[0]), F.lit(kv[1]))])
-
-    def step(acc, i):
-        s = F.col("syms")
-        nxt = F.when(i + 1 < F.size(s), F.get(s, i + 1))
-        merged = F.element_at(merges, F.concat_ws(_SEP, F.col("lang"), F.get(s, i), nxt))
-        take = ~acc["skip"] & nxt.isNotNull() & merged.isNotNull()
-        out = F.when(acc["skip"], acc["out"]).when(take, F.array_append(acc["out"], merged)) \
-               .otherwise(F.array_append(acc["out"], F.get(s, i)))
-        return F.struct(out.alias("out"), take.alias("skip"))
-
-    init = F.struct(F.array().cast("array<string>").alias("out"), F.lit(False).alias("skip"))
-    langs = list(chosen)
-    rewritten = F.aggregate(F.sequence(F.lit(0), F.size("syms") - 1), init, step)["out"]
-    touched = F.col("lang").isin(langs) & (F.size("syms") > 1)
-    return words.select("lang", F.when(touched, rewritten).otherwise(F.col("syms")).alias("syms"), "n")
+    merges = {lang: set(pairs) for lang, pairs in chosen.items()}
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def rewrite(lang: pd.Series, syms: pd.Series) -> pd.Series:
+        def one(pairs, word):
+            out, i = [], 0
+            while i < len(word):
+                joined = i + 1 < len(word) and (word[i], word[i + 1]) in pairs
+                out.append(word[i] + word[i + 1] if joined else word[i])
+                i += 2 if joined else 1
+            return out
+        return pd.Series([one(merges.get(l, ()), w) for l, w in zip(lang, syms)], dtype=object)
+
+    return words.select("lang", rewrite("lang", "syms").alias("syms"), "n")
 
 
 def train_bpe(texts: DataFrame, vocab_size: int = 8000, merges_per_round: int = 64,
-              min_count: int = 2, checkpoint_every: int = 4, lang: str = "lang",
+              checkpoint_every: int = 4, lang: str = "lang",
               text: str = "text") -> DataFrame:
-    """Vocabulary per language: (lang, piece_id, piece, score), ids 0..n−1."""
+    """Vocabulary per language: (lang, piece_id, piece, score), ids 0..n−1.
+    Training ends at ``vocab_size`` pieces, or when every word is one piece."""
     spark = texts.sparkSession
     checkpoint_root(spark)
     words = word_table(texts, lang, text).checkpoint()
@@ -141,7 +137,7 @@ def train_bpe(texts: DataFrame, vocab_size: int = 8000, merges_per_round: int =
     learned: list[tuple] = []
     rounds = 0
     while any(v > 0 for v in room.values()):
-        cands = top_candidates(pair_counts(words), 4 * merges_per_round, min_count)
+        cands = top_candidates(pair_counts(words), 4 * merges_per_round)
         chosen = choose_merges(cands, merges_per_round, room)
         if not chosen:
             break

@@ -5,22 +5,21 @@ code points of '▁'+word, and the adjacent pair whose concatenation is the
 highest-scoring piece (leftmost on ties) is merged until none applies.  The
 per-word merge loop is a small Python helper inside an Arrow UDF, fed by a
 broadcast of the vocabulary (its size is the vocabulary size, a parameter,
-not the data); every repeated word is encoded once per task.  Decoding is a
-pure Catalyst expression over a piece array joined per language.
+not the data); every repeated word is encoded once per task.  Decoding looks
+ids up in the same broadcast.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.ids import BOS, EOS, PAD, UNK, strip_special_ids, truncate_ids, wrap_ids
-from ..functions.text import py_strip
+from ..functions.ids import BOS, EOS, PAD, UNK, truncate_ids, wrap_ids
 
 WORD_MARK = "▁"
 UNK_TEXT = " ⁇ "
@@ -67,62 +66,51 @@ def encode_text(text: str | None, pieces: dict, cache: dict) -> list[int] | None
     return ids
 
 
-def encoder(tables: dict):
-    """An Arrow UDF (text, lang) → array<int> over a broadcast vocabulary."""
-    from pyspark.sql import SparkSession
-    bc = SparkSession.getActiveSession().sparkContext.broadcast(tables)
+def encoder(vocab: DataFrame):
+    """An Arrow UDF (text, lang) → array<int> over a broadcast vocabulary; a
+    task encodes each distinct word once."""
+    bc = vocab.sparkSession.sparkContext.broadcast(vocab_tables(vocab))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(text: pd.Series, lang: pd.Series) -> pd.Series:
-        value = bc.value
-        caches: dict = {}
-        out = []
-        for t, l in zip(text, lang):
-            pieces = value.get(l, {})
-            out.append(encode_text(t, pieces, caches.setdefault(l, {})))
-        return pd.Series(out)
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        tables, caches = bc.value, {}
+        for text, lang in batches:
+            yield pd.Series([encode_text(t, tables.get(l, {}), caches.setdefault(l, {}))
+                             for t, l in zip(text, lang)], dtype=object)
 
     return encode
 
 
+def decoder(vocab: DataFrame):
+    """An Arrow UDF (ids, lang) → text: pad, start and end dropped, unknown ids
+    as ' ⁇ ', '▁' as a space, stripped."""
+    bc = vocab.sparkSession.sparkContext.broadcast(vocab_tables(vocab))
+
+    @F.pandas_udf(T.StringType())
+    def decode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        pieces = {lang: {i: p for p, (i, _) in table.items()} | {UNK: UNK_TEXT, PAD: "", BOS: "", EOS: ""}
+                  for lang, table in bc.value.items()}
+        for ids, lang in batches:
+            yield pd.Series([None if row is None else "".join(
+                pieces.get(l, {}).get(i, UNK_TEXT) for i in row).replace(WORD_MARK, " ").strip()
+                for row, l in zip(ids, lang)], dtype=object)
+
+    return decode
+
+
 def encode_subwords(bitext: DataFrame, vocab: DataFrame, src_lang: str = "fr") -> DataFrame:
     """src_ids from text_src with the source pieces, tgt_ids from text_tgt with
     the pieces of the row's language."""
-    enc = encoder(vocab_tables(vocab))
+    enc = encoder(vocab)
     return bitext.select("split", "lang", "segment_id",
                          enc(F.col("text_src"), F.lit(src_lang)).alias("src_ids"),
                          enc(F.col("text_tgt"), F.col("lang")).alias("tgt_ids"))
 
 
-def piece_arrays(vocab: DataFrame) -> DataFrame:
-    """One row per language: ``pieces`` with pieces[piece_id] = piece (ids must be 0..n−1)."""
-    g = vocab.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("piece_id", "piece"))).alias("_p"),
-                                  F.max("piece_id").alias("_max"), F.count(F.lit(1)).alias("_n"))
-    dense = (F.col("_max") + 1 == F.col("_n"))
-    return g.select(F.col("lang").alias("_lang"), F.when(dense, F.transform("_p", lambda x: x["piece"])).otherwise(
-        F.raise_error(F.lit("piece ids of a vocabulary must be 0..n-1"))).alias("_pieces"))
-
-
-def decode_ids(ids, pieces) -> Column:
-    """Drop pad/start/end, map ids to pieces (unknown → ' ⁇ '), '▁' → space, strip."""
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    pieces = F.col(pieces) if isinstance(pieces, str) else pieces
-    text = F.array_join(F.transform(strip_special_ids(ids), lambda x: F.when(x == UNK, F.lit(UNK_TEXT)).otherwise(
-        F.coalesce(F.get(pieces, x), F.lit(UNK_TEXT)))), "")
-    return py_strip(F.replace(text, F.lit(WORD_MARK), F.lit(" ")))
-
-
-def with_pieces(df: DataFrame, vocab: DataFrame, lang_col: Column, name: str) -> DataFrame:
-    """Attach a language's piece array (one row per language, broadcast)."""
-    p = F.broadcast(piece_arrays(vocab)).withColumnRenamed("_pieces", name)
-    return df.join(p, lang_col == p["_lang"], "left").drop("_lang")
-
-
 def decode_subwords(encoded: DataFrame, vocab: DataFrame, src_lang: str = "fr") -> DataFrame:
-    d = with_pieces(encoded.withColumn("_src_lang", F.lit(src_lang)), vocab, F.col("_src_lang"), "_sp")
-    d = with_pieces(d, vocab, F.col("lang"), "_tp")
-    return d.select("split", "lang", "segment_id", decode_ids("src_ids", "_sp").alias("src_text"),
-                    decode_ids("tgt_ids", "_tp").alias("tgt_text"))
+    dec = decoder(vocab)
+    return encoded.select("split", "lang", "segment_id", dec("src_ids", F.lit(src_lang)).alias("src_text"),
+                          dec("tgt_ids", "lang").alias("tgt_text"))
 
 
 def tokenize_pairs(encoded: DataFrame, max_len: int = 128) -> DataFrame:
@@ -135,8 +123,7 @@ def tokenize_pairs(encoded: DataFrame, max_len: int = 128) -> DataFrame:
 def clean_predictions_for_scoring(labels: DataFrame, vocab: DataFrame, col: str = "labels") -> DataFrame:
     """Label arrays with −100 ignore markers → reference text (unmask, decode, strip)."""
     from ..functions.ids import unmask_labels
-    d = with_pieces(labels, vocab, F.col("lang"), "_tp")
-    return d.select("split", "lang", "segment_id", decode_ids(unmask_labels(col), "_tp").alias("ref_text"))
+    return labels.select("split", "lang", "segment_id", decoder(vocab)(unmask_labels(col), "lang").alias("ref_text"))
 
 
 SPECIALS: Sequence[tuple[int, str]] = ((PAD, "<pad>"), (UNK, "<unk>"), (BOS, "<s>"), (EOS, "</s>"))

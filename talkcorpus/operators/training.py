@@ -77,3 +77,25 @@ def sequence_loss(scores: DataFrame) -> DataFrame:
 def token_argmax(scores: DataFrame) -> DataFrame:
     return scores.select("run_id", "epoch", "batch_no", "seq_no", "pos", "target",
                          argmax_index("scores").alias("pred"))
+
+
+def greedy_texts(scores: DataFrame, decode, lang: str) -> DataFrame:
+    """(run_id, epoch, hyp, ref): each sequence's best and reference ids after
+    the start position, as text."""
+    at = F.struct("pos", argmax_index("scores").alias("pred"), "target")
+    seqs = (scores.groupBy("run_id", "epoch", "batch_no", "seq_no")
+            .agg(F.array_sort(F.collect_list(F.when(F.col("pos") > 0, at))).alias("s")))
+    return seqs.select("run_id", "epoch", decode("s.pred", F.lit(lang)).alias("hyp"),
+                       decode("s.target", F.lit(lang)).alias("ref"))
+
+
+def evaluate_epochs(scores: DataFrame, vocab: DataFrame, lang: str = "en") -> DataFrame:
+    """Per run and epoch: sequences, loss, perplexity, and BLEU, chrF and METEOR
+    of the greedy translations."""
+    from .mt_eval import mt_scores
+    from .subwords import decoder
+    quality = mt_scores(greedy_texts(scores, decoder(vocab), lang), ["run_id", "epoch"])
+    loss = sequence_loss(scores).select("run_id", "epoch", "loss")
+    return quality.join(loss, ["run_id", "epoch"], "left").select(
+        "run_id", "epoch", F.col("rows").alias("sequences"), "loss",
+        F.when(F.col("loss").isNotNull(), F.exp(F.least("loss", F.lit(100.0)))).alias("ppl"), "bleu", "chrf", "meteor")

@@ -80,6 +80,11 @@ def digit_errors(spark: SparkSession, folder: str) -> DataFrame:
     return ae.digit_errors(scored(spark, folder))
 
 
+def word_confusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, which reference words come out as which others, how often."""
+    return ae.word_confusions(scored(spark, folder))
+
+
 def wer_by_talk(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus WER per model and talk."""
     return ae.wer_by_talk(scored(spark, folder))
@@ -119,13 +124,12 @@ def upsert_asr_results(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT)
     return lt.merge_latest(stored, hyps.filter(~before), ["segment_id", "model"], "decoded_at", "hypothesis")
 
 
-def upsert_results_job(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Merge a batch of recogniser rows into the stored results table
-    (partitioned by model); re-running the same batch changes nothing."""
-    from ..sources.writers import merge_into
-    batch = batch.select("segment_id", "model", "talk_id", "hypothesis", "decoded_at")
-    merge_into(spark, store, batch, ["model"],
-               lambda stored, b: lt.merge_latest(stored, b, ["segment_id", "model"], "decoded_at", "hypothesis"))
+def upsert_results_job(spark: SparkSession, store: str, batch: DataFrame, name: str) -> DataFrame:
+    """Add a named batch of recogniser rows to the stored results table and
+    return its current rows; running the same batch again changes nothing."""
+    from ..streaming.results import append_results, current_results
+    append_results(lt.latest_hypotheses(batch), store, name)
+    return current_results(spark, store)
 
 
 def latest_hypotheses_job(spark: SparkSession, folder: str, store: str) -> None:
@@ -171,3 +175,29 @@ attached AS (
 SELECT model, split, segment_id, {_normalized_sql("text_fr")} AS ref_norm,
        {_normalized_sql("text_pred")} AS hyp_norm
 FROM attached WHERE text_fr IS NOT NULL AND text_pred IS NOT NULL"""
+
+
+def transcribe_open_segments(segments: DataFrame, audio: DataFrame, store: str, make_model, run: int) -> DataFrame:
+    """Transcribe the segments that the table at ``store`` lacks, add them with
+    the number of this ``run``, and return the table.
+
+    ``segments`` (segment_id, talk_id, split, start_time, end_time) may repeat a
+    segment; ``audio`` holds the recordings (talk_id, content).  A segment without
+    usable sound is stored with a null text and counts as done.  Whatever a
+    stopped run has stored is found by the next one, which adds only the rest."""
+    from ..operators import audio as au
+    from ..sources.writers import path_exists
+    spark = segments.sparkSession
+    schema = "segment_id string, talk_id string, split string, text_pred string, run int"
+    todo = segments.dropDuplicates(["segment_id"])
+    if path_exists(spark, store):
+        todo = todo.join(spark.read.schema(schema).parquet(store), "segment_id", "left_anti")
+    blocks = au.standardize_audio(audio.join(todo.select("talk_id"), "talk_id", "left_semi"))
+    lengths = blocks.groupBy("talk_id").agg(F.sum("n_frames").alias("n_frames"),
+                                            F.lit(au.TARGET_RATE).alias("sample_rate"))
+    clips = au.slice_segments(au.clip_frame_plan(todo.join(lengths, "talk_id")), blocks)
+    texts = transcribe_segments(clips, make_model).select("segment_id", "text_pred")
+    rows = todo.join(texts, "segment_id", "left").select("segment_id", "talk_id", "split", "text_pred",
+                                                         F.lit(run).alias("run"))
+    rows.write.mode("append").parquet(store)
+    return spark.read.schema(schema).parquet(store)

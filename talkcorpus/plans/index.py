@@ -143,13 +143,13 @@ def reload_index_csv(spark: SparkSession, folder: str, path: str | None = None)
 
 
 def build_index_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the master index (partitioned by split and delivery), the
+    """Write the master index (partitioned by delivery), the
     recognition index per split, the bitext per language and the quarantined
     segment lines; rerunning for a delivery replaces its partitions."""
     from ..sources.writers import replace_partitions, write_table
     c = Corpus(spark, folder)
     write_table(ix.segment_quarantine(c.segment_lines), f"{out}/quarantine", ["archive"])
-    replace_partitions(master(spark, folder, keep_delivery=True), f"{out}/master", ["split", "delivery"])
+    replace_partitions(master(spark, folder, keep_delivery=True), f"{out}/master", ["delivery"])
     stored = spark.read.parquet(f"{out}/master")
     write_table(ix.asr_index(stored), f"{out}/asr_index", ["split"])
     write_table(ix.bitext_long(stored), f"{out}/bitext", ["lang"])
@@ -173,13 +173,14 @@ def upsert_master_index(spark: SparkSession, folder: str, delivery: str | None =
 
 def upsert_delivery_job(spark: SparkSession, folder: str, out: str, delivery: str) -> None:
     """Rebuild one delivery into the stored master index at ``out/master``;
-    only that delivery's partitions are replaced, so a rerun is idempotent."""
-    from ..sources.writers import replace_partitions
+    that delivery's rows are replaced as a whole, also those of a split that it
+    no longer has, and all others stay."""
+    from ..sources.writers import write_table
     c = Corpus(spark, folder)
     of_delivery = ix.delivery_of("archive") == delivery
     batch = ix.master_index(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery),
                             keep_delivery=True)
-    replace_partitions(batch, f"{out}/master", ["split", "delivery"])
+    write_table(batch.drop("delivery"), f"{out}/master/delivery={delivery}", partitionOverwriteMode="static")
 
 
 # ---------------------------------------------------------------------------

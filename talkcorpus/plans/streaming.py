@@ -15,18 +15,19 @@ def streaming_latest_hypotheses(spark: SparkSession, folder: str, store: str | N
     """The results table maintained by upsert from the stream of recogniser rows."""
     work = scratch_path(spark, "results-stream")
     store, checkpoint = store or f"{work}/results", checkpoint or f"{work}/checkpoint"
-    q = rs.run_results_upkeep(spark, rs.hypothesis_stream(spark, folder), store, checkpoint)
-    q.awaitTermination()
-    return spark.read.parquet(store).select("segment_id", "model", "talk_id", "hypothesis", "decoded_at")
+    rs.run_results_upkeep(rs.hypothesis_stream(spark, folder), store, checkpoint).awaitTermination()
+    return rs.current_results(spark, store)
 
 
 def streaming_asr_wer(spark: SparkSession, folder: str, store: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
-    """Corpus WER per model kept current while recogniser rows stream in."""
+                      checkpoint: str | None = None, index: str | None = None) -> DataFrame:
+    """Corpus WER per model kept current while recogniser rows stream in.
+    ``index`` is a stored speech index; without one it is built and stored first."""
     work = scratch_path(spark, "wer-stream")
     store, checkpoint = store or f"{work}/results", checkpoint or f"{work}/checkpoint"
-    scores = f"{store}_scores"
-    q = rs.run_results_upkeep(spark, rs.hypothesis_stream(spark, folder), store, checkpoint,
-                              asr_index=pix.asr_index(spark, folder), scores_store=scores)
-    q.awaitTermination()
-    return rs.wer_from_scores(spark.read.parquet(scores))
+    if index is None:
+        index = f"{work}/asr-index"
+        pix.asr_index(spark, folder).write.parquet(index)
+    rs.run_results_upkeep(rs.hypothesis_stream(spark, folder), store, checkpoint,
+                          asr_index=spark.read.parquet(index)).awaitTermination()
+    return rs.wer_by_model(spark, store)

@@ -3,10 +3,18 @@ transcript per talk, and the file writers for both."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audio as au
+from ..operators import index as ix
+from ..operators import latest as lt
 from ..operators import subtitles as st
+from ..sources.tables import Corpus
 from . import asr as pasr
 from . import index as pix
 
@@ -26,11 +34,32 @@ def plain_transcripts(spark: SparkSession, folder: str, model: str = pasr.DEFAUL
     return st.plain_transcripts(srt_cues(spark, folder, model))
 
 
-def write_documents_job(docs: DataFrame, text_col: str, out: str) -> None:
-    """One UTF-8 text file per talk under ``out/talk_id=<id>/``, ending in a
-    line feed (the writer adds it, so one at the end of the text is not doubled)."""
-    (docs.select("talk_id", F.regexp_replace(text_col, r"\n\z", "").alias(text_col))
-         .repartition("talk_id").write.mode("overwrite").partitionBy("talk_id").text(out))
+def translated_subtitles(spark: SparkSession, folder: str) -> DataFrame:
+    """One subtitle document per talk, target language and translation system."""
+    c = Corpus(spark, folder)
+    cues = st.translated_cues(ix.parse_segments(c.segment_lines, ["fr-fr"]), lt.latest_mt_outputs(c.mt_outputs))
+    return st.srt_documents(cues, st.DOCUMENT)
+
+
+def caption_talks(audio: DataFrame, make_model) -> DataFrame:
+    """One subtitle document per recording (``talk_id``, ``content`` = WAV bytes).
+    ``make_model()`` gives a function from 16 kHz samples (int16 array) to timed
+    phrases (start second, end second, text)."""
+    @F.pandas_udf("array<struct<start: double, end: double, text: string>>")
+    def hear(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = make_model()
+        for pcm in batches:
+            yield pd.Series([[dict(zip(("start", "end", "text"), p)) for p in model(np.frombuffer(x, dtype="<i2"))]
+                             for x in pcm], dtype=object)
+    talks = au.whole_recordings(au.standardize_audio(audio))
+    return st.phrase_documents(talks.select("talk_id", hear("pcm").alias("phrases")))
+
+
+def write_documents_job(docs: DataFrame, text_col: str, out: str, by: Sequence[str] = ("talk_id",)) -> None:
+    """One UTF-8 text file per talk under ``out/talk_id=<id>/`` (or one folder
+    level for each column of ``by``), ending in a line feed (the writer adds it, so one at the end of the text is not doubled)."""
+    (docs.select(*by, F.regexp_replace(text_col, r"\n\z", "").alias(text_col))
+         .repartition(*by).write.mode("overwrite").partitionBy(*by).text(out))
 
 
 # Reference SQL (DuckDB): cues of the default model, stamps rounded once to

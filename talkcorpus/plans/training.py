@@ -40,6 +40,19 @@ def sequence_loss(spark: SparkSession, folder: str) -> DataFrame:
     return tr.sequence_loss(Corpus(spark, folder).token_scores)
 
 
+def evaluate_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss, perplexity and translation scores of every logged epoch."""
+    c = Corpus(spark, folder)
+    return tr.evaluate_epochs(c.token_scores, c.subword_vocab)
+
+
+def evaluate_epochs_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the epoch report to ``out`` and return it."""
+    from ..sources.writers import write_table
+    write_table(evaluate_epochs(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 def token_argmax(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy prediction per target position."""
     return tr.token_argmax(Corpus(spark, folder).token_scores)

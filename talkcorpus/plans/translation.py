@@ -46,6 +46,11 @@ def meteor_exact_mean(spark: SparkSession, folder: str) -> DataFrame:
     return mt.mean_meteor(mt_eval_pairs(spark, folder))
 
 
+def meteor_with_word_classes(spark: SparkSession, folder: str, classes: DataFrame) -> DataFrame:
+    """Mean METEOR ×100 that also matches words of a common class (word, class)."""
+    return mt.mean_meteor_with_classes(mt_eval_pairs(spark, folder), classes)
+
+
 def bleu_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """Test-split BLEU for all, short and long sources per language and system."""
     return mt.bleu_by_length(mt_eval_pairs(spark, folder))

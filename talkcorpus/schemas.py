@@ -35,6 +35,10 @@ TOKEN_SCORES = struct(("run_id", L), ("epoch", I), ("batch_no", L), ("seq_no", I
 SUBWORD_VOCAB = struct(("lang", S), ("piece_id", I), ("piece", S),
                        ("score", T.FloatType()))
 
+SHORT_TALK_SEGMENTS = struct(("segment_id", S), ("talk_id", S), ("split", S), ("start_time", D),
+                             ("end_time", D), ("text_fr", S))
+SHORT_TALK_AUDIO = struct(("talk_id", S), ("content", B))
+
 INPUTS = {
     "segment_lines": SEGMENT_LINES,
     "text_lines": TEXT_LINES,
@@ -45,6 +49,8 @@ INPUTS = {
     "train_log": TRAIN_LOG,
     "token_scores": TOKEN_SCORES,
     "subword_vocab": SUBWORD_VOCAB,
+    "short_talk_segments": SHORT_TALK_SEGMENTS,
+    "short_talk_audio": SHORT_TALK_AUDIO,
 }
 
 # Produced tables.

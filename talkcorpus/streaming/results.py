@@ -1,15 +1,14 @@
 """Stream upkeep of the recognition results.
 
-Recogniser rows arrive as files.  Each micro-batch is reduced to the latest
-row per (segment_id, model) and merged into the stored results table with the
-latest-row rule, so late rows count unless a newer one is stored, and a
-redelivered row changes nothing.  The merge is a pure function of the stored
-rows and the batch: when a query is restarted from its checkpoint, the
-micro-batch that was in flight is merged again with the same outcome.
-
-``streaming_asr_wer`` additionally keeps a table of per-key scores (edits and
-words of every index row of the segment) updated for the keys each batch
-changes; corpus WER per model is a sum over that table.
+Recogniser rows arrive as files.  Each micro-batch is reduced to its latest row
+per (segment_id, model) and written as one more batch folder of the results
+table, so it costs what the batch costs however long the history is.  Readers
+take the latest row per key over all batches: late rows count unless a newer
+one is stored, and a redelivered row changes nothing.  A micro-batch that was in
+flight when the query stopped is written again under the same name.
+
+For a running word error rate the rows also carry the edits and words of their
+segment, scored once on arrival.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import asr_eval as ae
 from ..operators import latest as lt
-from ..sources.writers import merge_into, path_exists
 
 KEYS = ["segment_id", "model"]
 
@@ -34,24 +32,26 @@ def hypothesis_stream(spark: SparkSession, folder: str, name: str = "asr_hypothe
     return reader.parquet(folder)
 
 
-def _merge_results(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    batch = lt.latest_hypotheses(batch)
-    merge_into(spark, store, batch, ["model"],
-               lambda stored, b: lt.merge_latest(stored, b, KEYS, "decoded_at", "hypothesis"))
+def append_results(rows: DataFrame, store: str, batch: str) -> None:
+    """Add recogniser rows to the results table as the named batch; a batch
+    written again under its name replaces itself."""
+    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch}")
 
 
-def run_results_upkeep(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
-                       asr_index: DataFrame | None = None, scores_store: str | None = None):
-    """Start the upkeep query; with ``asr_index`` and ``scores_store`` it also
-    keeps the per-key score table.  Returns the started query."""
+def current_results(spark: SparkSession, store: str) -> DataFrame:
+    """The latest row per (segment_id, model) over all batches."""
+    return lt.latest_hypotheses(spark.read.parquet(store))
+
+
+def run_results_upkeep(stream: DataFrame, store: str, checkpoint: str, asr_index: DataFrame | None = None):
+    """Start the upkeep query and return it; with ``asr_index`` (a stored
+    table: every micro-batch reads it) the rows carry their scores.  ``store``
+    and ``checkpoint`` belong together: start both anew or neither."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _merge_results(spark, store, batch)
-            if asr_index is not None and scores_store is not None:
-                _merge_scores(spark, store, scores_store, batch.select(*KEYS).distinct(), asr_index)
-        finally:
-            batch.unpersist()
+        rows = lt.latest_hypotheses(batch)
+        if asr_index is not None:
+            rows = rows.join(key_scores(rows, asr_index), KEYS, "left")
+        append_results(rows, store, f"stream-{batch_id}")
 
     return (stream.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -66,22 +66,9 @@ def key_scores(results: DataFrame, asr_index: DataFrame) -> DataFrame:
                                      F.sum("word_ed").alias("edits"), F.sum("n_words").alias("words"))
 
 
-def _merge_scores(spark: SparkSession, store: str, scores_store: str, keys: DataFrame,
-                  asr_index: DataFrame) -> None:
-    current = spark.read.parquet(store).join(keys, KEYS, "left_semi")
-    fresh = key_scores(current, asr_index)
-    changed = keys.join(fresh, KEYS, "left")
-
-    def merge(stored: DataFrame, b: DataFrame) -> DataFrame:
-        kept = stored.join(b.select(*KEYS), KEYS, "left_anti")
-        return kept.unionByName(b.filter(F.col("segments").isNotNull()))
-
-    if not path_exists(spark, scores_store):
-        changed.filter(F.col("segments").isNotNull()).write.partitionBy("model").parquet(scores_store)
-    else:
-        merge_into(spark, scores_store, changed, ["model"], merge)
-
-
-def wer_from_scores(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("model").agg(F.sum("segments").alias("segments"),
+def wer_by_model(spark: SparkSession, store: str) -> DataFrame:
+    """Corpus WER per model from the latest scored row of every key."""
+    rows = spark.read.parquet(store).select(*KEYS, "talk_id", "hypothesis", "decoded_at", "segments", "edits", "words")
+    latest = lt.latest_per_key(rows, KEYS, "decoded_at", "hypothesis").filter(F.col("segments").isNotNull())
+    return latest.groupBy("model").agg(F.sum("segments").alias("segments"),
                                        (F.sum("edits") / F.sum("words")).alias("wer"))
