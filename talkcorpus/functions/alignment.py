@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ALPHA, BETA, GAMMA = 0.9, 3.0, 0.5
 
@@ -41,7 +42,7 @@ def differing_words(ref: list[str], hyp: list[str]) -> list[tuple[str, str]]:
     return out
 
 
-@F.pandas_udf("array<struct<ref_word: string, hyp_word: string>>")
+@F.pandas_udf(T.ArrayType(T.StructType().add("ref_word", T.StringType()).add("hyp_word", T.StringType())))
 def word_differences(ref: pd.Series, hyp: pd.Series) -> pd.Series:
     """``differing_words`` of two texts whose words are parted by single spaces."""
     return pd.Series([[{"ref_word": a, "hyp_word": b} for a, b in differing_words(
@@ -81,7 +82,7 @@ def meteor_by_class(hyp: list[str], ref: list[str], classes: dict[str, set]) ->
     return (1 - GAMMA * (chunks / m) ** BETA) * p * r / (ALPHA * p + round(1 - ALPHA, 12) * r)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def meteor_with_classes(hyp: pd.Series, ref: pd.Series, classes: pd.Series) -> pd.Series:
     """``meteor_by_class`` over word arrays; ``classes`` holds (word, class) pairs
     as an array of structs."""
