@@ -192,11 +192,7 @@ def transcribe_open_segments(segments: DataFrame, audio: DataFrame, store: str,
     todo = segments.dropDuplicates(["segment_id"])
     if path_exists(spark, store):
         todo = todo.join(spark.read.schema(schema).parquet(store), "segment_id", "left_anti")
-    blocks = au.standardize_audio(audio.join(todo.select("talk_id"), "talk_id", "left_semi"))
-    lengths = blocks.groupBy("talk_id").agg(F.sum("n_frames").alias("n_frames"),
-                                            F.lit(au.TARGET_RATE).alias("sample_rate"))
-    clips = au.slice_segments(au.clip_frame_plan(todo.join(lengths, "talk_id")), blocks)
-    texts = transcribe_segments(clips, make_model).select("segment_id", "text_pred")
+    texts = transcribe_segments(au.clips_of(todo, audio), make_model).select("segment_id", "text_pred")
     rows = todo.join(texts, "segment_id", "left").select("segment_id", "talk_id", "split", "text_pred",
                                                          F.lit(run).alias("run"))
     rows.write.mode("append").parquet(store)
