@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import FOLDED, NOT_SPACE, U64, Spans, line_spans, mix, span_hashes, word_spans
-from .tables import in_blocks, rows_from, with_columns
+from .tables import in_blocks, rows_from, stored, with_columns
 
 #: Keys in one shard, on average.
 SHARD_KEYS = 1 << 16
@@ -146,7 +146,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     stays null and counts as one empty line.
     """
     spark = docs.sparkSession
-    common = count_lines(docs, text).filter(F.col("documents") >= min_documents)
+    common = stored(count_lines(docs, text).filter(F.col("documents") >= min_documents), "common-lines")
     at = docs.columns.index(text)
     kind = docs.schema[text].dataType.simpleString()
 
