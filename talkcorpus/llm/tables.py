@@ -17,12 +17,26 @@ from ..session import scratch_path
 PIECE_BYTES = 2_000_000
 #: And the most texts, so that arrays with some values for each text stay small.
 PIECE_ROWS = 4_000
+#: How much Spark hands to Python at once.  Its own default is several times this, which
+#: every running task holds in the executor and in its worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def light_batches(df: DataFrame) -> DataFrame:
+    """The table, in a session that has a limit for batches: its own, or else
+    BATCH_BYTES."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
 
 
 def pieces(batch: pa.RecordBatch, text: int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes of text each, in order."""
+    """Slices of a batch with about ``size`` bytes of text each, in order; all
+    of much the same size."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(lengths)
+    size = max(size, int(ends[-1]) // max(1, round(ends[-1] / size)) + 1) if len(ends) else size
     begin = 0
     while begin < batch.num_rows:
         before = ends[begin - 1] if begin else 0
@@ -50,7 +64,7 @@ def with_columns(docs: DataFrame, added: str, compute: Callable[[pa.RecordBatch]
             for piece in pieces(batch, at, size):
                 yield pa.RecordBatch.from_arrays([piece.column(i) for i in keep] + compute(piece), names)
 
-    return docs.mapInArrow(run, schema)
+    return light_batches(docs).mapInArrow(run, schema)
 
 
 def rows_from(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list[pa.Array]],
@@ -63,7 +77,7 @@ def rows_from(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch],
             for piece in pieces(batch, at, size):
                 yield pa.RecordBatch.from_arrays(compute(piece), names)
 
-    return docs.mapInArrow(run, schema)
+    return light_batches(docs).mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
