@@ -10,24 +10,31 @@ are candidates, whose true likeness is then computed from the texts.
 A band can be shared by very many texts, which are never paired off: in each round
 its most central texts meet the others and then leave the band (a band of
 up to six texts is done at once), and texts that already belong together are
-not compared again.  This goes on until a round finds no link any more.
+not compared again.  This goes on until a round finds no link any more.  Texts
+that are left in such bands by then can still be alike, though no central text is: they
+are compared if they share one of their rarest shingles, as all texts that are alike
+enough do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import ALNUM, FOLDED, U64, lists, mix, span_hashes, windows, word_spans
-from .tables import free_name, rows_from, stored
+from .tables import free_name, light_batches, pieces, rows_from, stored
 
 NO_ID = -(1 << 63)
 #: Bits of a shingle's hash; the text's number takes the others while sorting.
 SHINGLE_BITS = 44
 #: Texts of each band that meet all others of it in one round.
 LEADERS = 5
+#: Counters that tell rare shingles from common ones; several shingles may share one.
+COUNTERS = 1 << 16
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,10 +129,71 @@ def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Written out, so that the join below can split a band that very many texts share.
     met = members.join(stored(open_, "bands"), "band")
     pairs = met.select("node", "root", F.inline(F.transform("leaders", lambda x: F.struct(x["node"].alias("leader"), x["root"].alias("leader_root"))))).filter("root != leader_root")
-    later = met.filter(~F.exists("leaders", lambda x: x["node"] == F.col("node"))).select("band", "node", "degree")
+    later = met.filter(~F.exists("leaders", lambda x: x["node"] == F.col("node"))).select("band", "node", "degree", "root")
     return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), later
 
 
+def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """About how many texts have a shingle: at least so many as the counter
+    ``shingle % COUNTERS`` says have one of its shingles."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for piece in pieces(batch, 0):
+                counts += np.bincount((weighted_shingles(piece.column(0), size)[1] % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    found = light_batches(texts.select("text")).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(COUNTERS, np.int64)
+    for counter, n in found:
+        counts[counter] = n
+    return counts
+
+
+def rare_shingles(column: pa.Array, counts: np.ndarray, size: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each text, of which two texts that are alike by
+    ``similarity`` share one: text and hash of each, and whether it is among the very rarest.
+
+    If two texts lack the shares u and v of each other's weight, their likeness is at
+    most 1 / (1 + u / (1 - u) + v / (1 - v)).  So neither lacks more than
+    1 - similarity, and one of them lacks at most (1 - similarity) / (1 + similarity).
+    As all texts have their shingles in the same order, the rarest that hold more than
+    the first share in one text and more than the second in the other meet.
+    """
+    text, shingle, weight, whole = weighted_shingles(column, size)
+    order = np.lexsort([shingle, counts[(shingle % U64(COUNTERS)).astype(np.int64)], text])
+    text, shingle, weight = text[order], shingle[order], weight[order]
+    upto = np.concatenate([[0], np.cumsum(weight)])
+    ends = np.searchsorted(text, np.arange(len(whole) + 1))
+    before = (upto[:-1] - upto[ends[text]]) / (upto[ends[text + 1]] - upto[ends[text]])
+    # A little more than the shares, so that rounding loses no pair.
+    rare = before <= 1 - similarity + 1e-9
+    return text[rare], shingle[rare], before[rare] <= (1 - similarity) / (1 + similarity) + 1e-9
+
+
+def rare_pairs(members: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Pairs of texts that share a rare shingle, of those ``members`` (band,
+    node, root) whose band has several roots; each pair has two roots."""
+    several = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    left = stored(members.join(several, "band", "left_semi").select("node", "root").distinct(), "left")
+    sent = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
+
+    def pick(piece: pa.RecordBatch) -> list[pa.Array]:
+        text, shingle, rarest = rare_shingles(piece.column(2), sent.value, size, similarity)
+        return [pa.array(shingle.astype(np.int64)), piece.column(0).take(pa.array(text)), piece.column(1).take(pa.array(text)), pa.array(rarest)]
+
+    rare = stored(rows_from(left.join(texts, "node").select("node", "root", "text"), "shingle long, node long, root long, rarest boolean", pick), "rare")
+    several = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("rarest").alias("any")).filter("low < high and any")
+    # Written out, so that the joins below can split a shingle that very many texts share.
+    rare = stored(rare.join(several.select("shingle", "low"), "shingle"), "shared")
+    one, other = rare.filter("rarest"), rare.select("shingle", F.col("node").alias("met"), F.col("root").alias("met_root"), "low")
+    # Large groups mostly have the lowest root, and are not paired with themselves.
+    pairs = one.filter("root > low").drop("low").join(other, "shingle").filter("root > met_root").select("node", "met").union(
+        one.drop("low").join(other.filter("met_root > low"), "shingle").filter("root < met_root").select("node", "met"))
+    return pairs.select(F.least("node", "met").alias("a"), F.greatest("node", "met").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 20, rows: int = 4,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, group_id) for each row of ``docs``: documents whose
@@ -171,6 +239,10 @@ def _sketched(docs: DataFrame, similarity: float, size: int, bands: int, rows: i
         alike = pa.array(likeness(piece.column(2), piece.column(3), size) >= similarity)
         return [piece.column(0).filter(alike), piece.column(1).filter(alike)]
 
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        return stored(rows_from(both, "a long, b long", compare, "text_a", size=1_000_000), "links")
+
     roots = None
     while True:
         if roots is None:
@@ -181,13 +253,16 @@ def _sketched(docs: DataFrame, similarity: float, size: int, bands: int, rows: i
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             break
-        found = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-        found = stored(rows_from(found, "a long, b long", compare, "text_a", size=1_000_000), "links")
-        if found.isEmpty():
-            break
+        found = links(pairs)
+        last = found.isEmpty()
+        if last:
+            found = links(stored(rare_pairs(later, compared, similarity, size), "pairs"))
         # Every text is linked to its root, which stands for the links found before.
-        roots = components(found if roots is None else found.union(roots))
-        members = later
+        if not found.isEmpty():
+            roots = components(found if roots is None else found.union(roots))
+        if last:
+            break
+        members = later.drop("root")
 
     sketches = sketches.drop("bands")
     if roots is None:

@@ -119,6 +119,29 @@ def test_near_duplicates_form_groups_and_one_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 13, 14, 16, 18]
 
 
+def test_near_copies_among_letters_of_one_template_are_found(spark):
+    # Made up for the test: letters that are alike by 0.78; every fiftieth has a copy alike by 0.82.
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    letters = [own("template", 266) + " " + (own(f"pair{i // 50}", 8) + " " + own(f"letter{i}", 30) if i % 50 < 2 else own(f"letter{i}", 38)) for i in range(1500)]
+    assert likeness(letters[2], letters[3]) < 0.79 and 0.8 < likeness(letters[0], letters[1]) < 0.83
+    docs = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i - 1 if i % 50 == 1 else i for i in range(1500)}
+
+
+def test_rare_shingles_of_texts_that_are_alike_meet():
+    r = random.Random(5)
+    words = [[r.choice(WORDS) + str(r.randrange(4)) for _ in range(r.randrange(5, 40))] for _ in range(300)]
+    pairs = [(" ".join(w), " ".join(w[:-1] + ["new", "end", "last"][:r.randrange(4)])) for w in words]
+    pairs = [p for p in pairs if likeness(*p) >= 0.8 - 1e-12]
+    counts = np.random.default_rng(1).integers(0, 9, near_duplicates.COUNTERS)
+    (text_a, a, rarest_a), (text_b, b, rarest_b) = (near_duplicates.rare_shingles(pa.array(side), counts, 5, 0.8) for side in zip(*pairs))
+    assert len(pairs) > 50
+    for i in range(len(pairs)):
+        own_a, own_b = text_a == i, text_b == i
+        assert set(a[own_a & rarest_a]) & set(b[own_b]) or set(a[own_a]) & set(b[own_b & rarest_b])
+
+
 def test_components_of_random_links(spark):
     r = random.Random(3)
     links = [(r.randrange(300), r.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 440)]
