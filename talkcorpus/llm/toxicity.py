@@ -79,6 +79,12 @@ def marginals(scores: np.ndarray, steps: np.ndarray, run: np.ndarray, place: np.
     return (both[..., 1] / both.sum(2))[place, run], pairs
 
 
+def probabilities(weights: np.ndarray, steps: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The probability of each word of whole texts to be toxic."""
+    run, place, runs = chains(first)
+    return marginals(weights[features].sum(1), steps, run, place, runs)[0] if runs else np.zeros(0)
+
+
 def summary(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
     """What a document's score is made of: a constant, its most toxic word's
     probability, and the expected number of toxic words in offending spans.  The
@@ -122,7 +128,8 @@ def train(rows: DataFrame, doc_id: str = "doc_id", most: int = 8_000, epochs: in
 
     Cues are counted over about 5 times ``most`` rows, and the field is
     fitted on the driver to about ``most`` of them: their texts are cut into
-    runs, and of each document the runs with a cue and one other are used.
+    runs, and of each document the runs with a cue and one from anywhere are used.
+    The weights of the document's score are fitted to the whole texts of these rows.
     """
     rows = rows.filter("label is not null and text is not null").select(doc_id, "text", F.col("label").cast("int").alias("label"))
     cues = find_cues(bounded_sample(rows, doc_id, 5 * most))
@@ -137,12 +144,16 @@ def train(rows: DataFrame, doc_id: str = "doc_id", most: int = 8_000, epochs: in
         tag = cue & (label[owner] == 1)
         run, _, runs = chains(spans.first)
         wanted = np.bincount(run, cue, runs) > 0
-        wanted[run[spans.first[:-1][np.diff(spans.first) > 0]]] = True
+        filled = np.flatnonzero(np.diff(spans.first))
+        begins = run[spans.first[filled]]
+        place = np.bincount(owner, features[:, 0], len(label)).astype(np.int64)[filled] % np.diff(begins, append=runs)
+        wanted[begins + place] = True
         keep = wanted[run]
         sizes = np.bincount(spans.owner()[keep], minlength=len(label))
         return [piece.column(1), lists(pa.array(features[keep].reshape(-1).astype(np.int32)), sizes * features.shape[1]), lists(pa.array(tag[keep].astype(np.int8)), sizes)]
 
-    table = rows_from(bounded_sample(rows, doc_id, most).select("text", "label"), "label int, features array<int>, tags array<tinyint>", features_of).toArrow()
+    sample = bounded_sample(rows, doc_id, most).select("text", "label")
+    table = rows_from(sample, "label int, features array<int>, tags array<tinyint>", features_of).toArrow()
     label = table["label"].to_numpy()
     tags, wide = table["tags"].combine_chunks(), table["features"].combine_chunks()
     tag = tags.flatten().to_numpy().astype(float)
@@ -172,9 +183,16 @@ def train(rows: DataFrame, doc_id: str = "doc_id", most: int = 8_000, epochs: in
             bias_seen += (y - p).sum()**2
             bias += 0.1 * (y - p).sum() / np.sqrt(bias_seen)
     weights += bias / (1 + len(BEGINNINGS))
-    run, place, runs = chains(first)
-    p, _ = marginals(weights[features].sum(1), steps, run, place, runs)
-    return Field(weights.astype(np.float32), steps, logistic(summary(p, first), label.astype(float)))
+    sent = sample.sparkSession.sparkContext.broadcast((weights.astype(np.float32), steps))
+
+    def summaries(piece: pa.RecordBatch) -> list[pa.Array]:
+        spans, features = word_features(piece.column(0))
+        found = summary(probabilities(*sent.value, features, spans.first), spans.first)
+        return [piece.column(1), pa.array(found[:, 1]), pa.array(found[:, 2])]
+
+    whole = rows_from(sample, "label int, highest double, amount double", summaries).toArrow()
+    x = np.stack([np.ones(len(whole)), whole["highest"].to_numpy(), whole["amount"].to_numpy()], 1)
+    return Field(*sent.value, logistic(x, whole["label"].to_numpy().astype(float)))
 
 
 def score_toxicity(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
@@ -187,8 +205,7 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text") -> DataFra
     def compute(piece: pa.RecordBatch) -> list[pa.Array]:
         weights, steps, document = sent.value
         spans, features = word_features(piece.column(at))
-        run, place, runs = chains(spans.first)
-        p, _ = marginals(weights[features].sum(1), steps, run, place, runs) if runs else (np.zeros(0), None)
+        p = probabilities(weights, steps, features, spans.first)
         score = 1 / (1 + np.exp(-np.clip(summary(p, spans.first) @ document, -30, 30)))
         hit, owner = np.flatnonzero(p > 0.5), spans.owner()
         new = np.ones(len(hit), bool)

@@ -196,6 +196,16 @@ def test_classifiers_learn_from_labelled_rows(spark):
     assert len(by_id(quality.score_quality(documents(spark, TEXTS), machine))) == len(TEXTS)
 
 
+def test_toxicity_of_documents_is_learnt_from_whole_texts(spark):
+    # Made up for the test: long texts, some with an invented insult.
+    texts = [prose(i, 300) + ("grubbel " if i % 4 == 0 else "") + prose(i + 999, 50) for i in range(80)]
+    label = np.array([i % 4 == 0 for i in range(80)], float)
+    field = toxicity.train(spark.createDataFrame([(i, t, int(x)) for i, (t, x) in enumerate(zip(texts, label))], "doc_id long, text string, label int"))
+    spans, features = toxicity.word_features(pa.array(texts))
+    p, _ = toxicity.marginals(field.weights[features].sum(1), field.steps, *toxicity.chains(spans.first))
+    assert np.allclose(field.document, toxicity.logistic(toxicity.summary(p, spans.first), label), rtol=1e-6)
+
+
 def test_languages_are_told_apart(spark):
     # Made up for the test: four alphabets of syllables stand for languages.
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["strk", "pfl", "ung"], "cc": ["éa", "çoi", "eux"], "dd": ["ñi", "ción", "os"]}
