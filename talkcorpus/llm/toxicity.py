@@ -26,7 +26,7 @@ from .tables import bounded_sample, rows_from, with_columns
 #: Bytes of the beginnings that are features of a word, beside the word itself.
 BEGINNINGS = (4, 5, 6, 7, 8)
 BUCKETS = 1 << 20
-#: Words that the field looks at together.
+#: Words of a run; all runs are worked on at once.
 CHAIN = 64
 
 
@@ -56,16 +56,43 @@ def chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return np.repeat(np.cumsum(runs) - runs, counts) + place // CHAIN, place % CHAIN, int(runs.sum())
 
 
-def marginals(scores: np.ndarray, steps: np.ndarray, run: np.ndarray, place: np.ndarray, runs: int) -> tuple[np.ndarray, np.ndarray]:
+def messages(emit: np.ndarray, there: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each run say about its first and last
+    word: the forward and backward messages over the cuts within a text."""
+    through = np.eye(2) * emit[0][:, None, :]
+    for t in range(1, CHAIN):
+        x = (through @ step) * emit[t][:, None, :]
+        through = np.where(there[t][:, None, None], x / x.sum((1, 2), keepdims=True), through)
+    counts = -(-np.diff(first) // CHAIN)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    before, after = np.ones((2, len(number), 2))
+    # The runs of one number, over all texts.
+    order = np.argsort(number, kind="stable")
+    groups = np.split(order, np.cumsum(np.bincount(number))[:-1])[1:]
+    for own in groups:
+        x = (before[own - 1][:, None, :] @ through[own - 1])[:, 0] @ step
+        before[own] = x / x.sum(1, keepdims=True)
+    for own in reversed(groups):
+        x = (through[own] @ after[own][:, :, None])[:, :, 0] @ step.T
+        after[own - 1] = x / x.sum(1, keepdims=True)
+    return before, after
+
+
+def marginals(scores: np.ndarray, steps: np.ndarray, run: np.ndarray, place: np.ndarray, runs: int, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each word to be toxic, by the forward-backward
-    algorithm over all runs at once, and the expected tag-to-tag counts."""
+    algorithm over all runs at once, and the expected tag-to-tag counts within runs.
+    With ``first``, the runs of a text are one chain; else each is its own."""
     odds = np.zeros((CHAIN, runs))
     there = np.zeros((CHAIN, runs), bool)
     odds[place, run], there[place, run] = np.clip(scores, -30, 30), True
     emit = np.stack([np.ones_like(odds), np.exp(odds)], 2)
     step = np.exp(steps)
     ahead, behind = np.empty_like(emit), np.ones_like(emit)
-    ahead[0] = emit[0] / emit[0].sum(1, keepdims=True)
+    ahead[0] = emit[0]
+    if first is not None:
+        before, behind[-1] = messages(emit, there, step, first)
+        ahead[0] *= before
+    ahead[0] /= ahead[0].sum(1, keepdims=True)
     for t in range(1, CHAIN):
         x = (ahead[t - 1] @ step) * emit[t]
         ahead[t] = x / x.sum(1, keepdims=True)
@@ -82,7 +109,7 @@ def marginals(scores: np.ndarray, steps: np.ndarray, run: np.ndarray, place: np.
 def probabilities(weights: np.ndarray, steps: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The probability of each word of whole texts to be toxic."""
     run, place, runs = chains(first)
-    return marginals(weights[features].sum(1), steps, run, place, runs)[0] if runs else np.zeros(0)
+    return marginals(weights[features].sum(1), steps, run, place, runs, first)[0] if runs else np.zeros(0)
 
 
 def summary(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -202,10 +202,20 @@ def test_toxicity_of_documents_is_learnt_from_whole_texts(spark):
     label = np.array([i % 4 == 0 for i in range(80)], float)
     field = toxicity.train(spark.createDataFrame([(i, t, int(x)) for i, (t, x) in enumerate(zip(texts, label))], "doc_id long, text string, label int"))
     spans, features = toxicity.word_features(pa.array(texts))
-    p, _ = toxicity.marginals(field.weights[features].sum(1), field.steps, *toxicity.chains(spans.first))
+    p = toxicity.probabilities(field.weights, field.steps, features, spans.first)
     assert np.allclose(field.document, toxicity.logistic(toxicity.summary(p, spans.first), label), rtol=1e-6)
 
 
+def test_toxic_words_are_found_alike_wherever_runs_are_cut(monkeypatch):
+    random = np.random.default_rng(2)
+    weights, steps = random.normal(0, 2, 50), np.array([[1.0, -2.0], [-1.5, 2.0]])
+    first = np.concatenate([[0], np.cumsum([130, 0, 1, 64, 65, 300, 7])])
+    features = random.integers(0, 50, (first[-1], 1))
+    cut = toxicity.probabilities(weights, steps, features, first)
+    monkeypatch.setattr(toxicity, "CHAIN", 300)
+    assert np.allclose(cut, toxicity.probabilities(weights, steps, features, first))
+
+
 def test_languages_are_told_apart(spark):
     # Made up for the test: four alphabets of syllables stand for languages.
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["strk", "pfl", "ung"], "cc": ["éa", "çoi", "eux"], "dd": ["ñi", "ción", "os"]}
