@@ -13,20 +13,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, chat_tree, decontamination, language, line_dedup, near_duplicates, quality, substring_dedup, toxicity
+from . import byte_pairs, chat_tree, conversation_repair, decontamination, exact_dedup, language, line_dedup, near_duplicates, quality, substring_dedup, token_alignment, toxicity
 from . import fingerprints as prints
 from .tables import fold_of, stored
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names: by default the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def digest(text: Column) -> Column:
@@ -123,3 +123,28 @@ def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
     out = byte_pairs.decode(byte_pairs.encode(docs, tokenizer_path()).drop("text"), tokenizer_path())
     return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def matched_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer match those of a SentencePiece
+    model in each document, and how usual these matches are in all documents."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    aligned = token_alignment.align_tokens(docs, tokenizer_path(), tokenizer_path(PIECES))
+    groups = F.when(F.col("groups") == "", "").otherwise(digest(F.col("groups")))
+    out = token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups.alias("groups_sha256"), "links", "times"))
+    return out.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which one of it stays."""
+    return exact_dedup.equal_texts(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each of the ``conversations`` (conv_id), of which
+    ``rows`` has the turns, and what its repair took.  One without turns is sound."""
+    found = conversation_repair.audit_repairs(conversation_repair.repair_conversations(rows)).withColumnRenamed("conv_id", "found_id")
+    every = conversations.select("conv_id").distinct()
+    counts = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return every.join(found, every["conv_id"].eqNullSafe(found["found_id"]), "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", digest(F.lit(""))).alias("repaired_sha256"))
