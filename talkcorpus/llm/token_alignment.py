@@ -11,6 +11,8 @@ model.  Both contents travel to the tasks with the plan.
 
 from __future__ import annotations
 
+import struct
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +24,12 @@ from .arrays import U64, lists, mix, ranges, span_hashes, text_bytes
 from .byte_pairs import Encoder, Vocabulary
 from .tables import light_batches, stored, with_columns
 
+#: Bytes of text that are aligned at once.
+PIECE_BYTES = 1_000_000
 #: Windows that a task remembers; beyond that it begins anew.
-KEPT_WINDOWS = 500_000
+KEPT_WINDOWS = 200_000
+#: Stands between the ids of both sides; no token has this id.
+NO_TOKEN = b"\xff" * 4
 #: At most so many of the most frequent links are sent to all tasks.
 COMMON_LINKS = 100_000
 
@@ -47,24 +53,27 @@ class Pieces:
         return np.fromiter((i for x in found for i in x), np.int64, int(sizes.sum())), sizes
 
 
-def align_ids(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[str, int, list[int]]:
+def align_ids(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> tuple[str, int, list[int]]:
     """Groups of ids between shared ends as ``a1,a2|b1;a3|b2``, their number, and
-    all links: pairs of ids that have a byte in common, packed by ``link``."""
+    all links: pairs of ids that have a byte in common, the first times 2**32 plus the second."""
     groups, links = [], []
     i = j = first_a = first_b = 0
     end_a, end_b = size_a[a[0]], size_b[b[0]]
     while True:
         links.append(a[i] << 32 | b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
+        if end_a < end_b:
+            i += 1
+            end_a += size_a[a[i]]
+        elif end_b < end_a:
+            j += 1
+            end_b += size_b[b[j]]
+        else:
+            i, j = i + 1, j + 1
             groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
             first_a, first_b = i, j
             if i == len(a):
                 return ";".join(groups), len(groups), links
-        if step_a:
             end_a += size_a[a[i]]
-        if step_b:
             end_b += size_b[b[j]]
 
 
@@ -86,23 +95,27 @@ class Aligner:
         self.one, self.other = Encoder(Vocabulary(tokenizer)), Pieces(model)
         # Strings of special tokens are ordinary text here.
         self.one.added = None
+        self.sizes = [s.sizes.tolist() for s in (self.one.vocabulary, self.other)]
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[tuple, int] = {}
+        #: The number of each window, by the ids of both sides as four bytes each.
+        self.known: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.n_groups: list[int] = []
-        self.links: list[np.ndarray] = []
+        self.n_groups = array("q")
+        #: The links of all windows in a row, and where those of each begin.
+        self.links, self.begins = array("q"), array("q", [0])
 
-    def _slot(self, a: list[int], b: list[int]) -> int:
-        key = (tuple(a), tuple(b))
+    def _slot(self, a: bytes, b: bytes) -> int:
+        key = a + NO_TOKEN + b
         slot = self.known.get(key)
         if slot is None:
             slot = self.known[key] = len(self.groups)
-            groups, n, links = align_ids(a, b, self.one.vocabulary.sizes, self.other.sizes)
+            groups, n, links = align_ids(struct.unpack(f"{len(a) // 4}i", a), struct.unpack(f"{len(b) // 4}i", b), *self.sizes)
             self.groups.append(groups)
             self.n_groups.append(n)
-            self.links.append(np.array(links, np.int64))
+            self.links.extend(links)
+            self.begins.append(len(self.links))
         return slot
 
     def tokens(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -136,17 +149,15 @@ class Aligner:
         cuts = [np.concatenate([[0], n[anchor]]) for n in after]
         keys = [span_hashes(i.astype(U64) + U64(1), c[:-1], c[1:])[0] for i, c in zip(ids, cuts)]
         _, where, window = np.unique(mix(keys[0]) + keys[1], return_index=True, return_inverse=True)
-        a, b = (i.tolist() for i in ids)
-        begin_a, end_a, begin_b, end_b = (x.tolist() for c in cuts for x in (c[:-1][where], c[1:][where]))
+        a, b = (i.astype(np.int32).tobytes() for i in ids)
+        begin_a, end_a, begin_b, end_b = ((4 * x).tolist() for c in cuts for x in (c[:-1][where], c[1:][where]))
         slots = np.array([self._slot(a[p:q], b[u:v]) for p, q, u, v in zip(begin_a, end_a, begin_b, end_b)], np.int64)
-        kinds = [self.links[s] for s in slots]
-        sizes = np.array([len(k) for k in kinds], np.int64)
-        links = np.concatenate(kinds) if kinds else np.zeros(0, np.int64)
-        links = links[ranges((np.cumsum(sizes) - sizes)[window], sizes[window])]
+        begins = np.array(self.begins)
+        sizes = np.diff(begins)[slots][window]
+        links = np.array(self.links)[ranges(begins[slots][window], sizes)]
         # Every text ends at an anchor.
         upto = np.searchsorted(cuts[0], np.concatenate([[0], np.cumsum(counts[0])]))
-        names = [self.groups[s] for s in slots]
-        return Aligned(np.diff(upto), [names[w] for w in window.tolist()], np.array([self.n_groups[s] for s in slots], np.int64)[window], sizes[window], links)
+        return Aligned(np.diff(upto), [self.groups[s] for s in slots[window].tolist()], np.array(self.n_groups)[slots][window], sizes, links)
 
 
 def align_tokens(docs: DataFrame, tokenizer_file: str, piece_model: str, text: str = "text") -> DataFrame:
@@ -181,7 +192,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_model: str, text: s
         return [pa.array(x.astype(np.int64)) for x in (*counts, n_groups, n_links)] + [
             pa.array(groups, pa.string()), lists(pa.array(links[new]), sizes), lists(pa.array(np.diff(new, append=len(links)).astype(np.int32)), sizes)]
 
-    return with_columns(docs, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>", compute, text)
+    return with_columns(docs, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>", compute, text, size=PIECE_BYTES)
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:
