@@ -13,28 +13,26 @@ up to six texts is done at once), and texts that already belong together are
 not compared again.  This goes on until a round finds no link any more.  Texts
 that are left in such bands by then can still be alike, though no central text is: they
 are compared if they share one of their rarest shingles, as all texts that are alike
-enough do.
+enough do, and if an outline of their shingles does not rule it out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import ALNUM, FOLDED, U64, lists, mix, span_hashes, windows, word_spans
-from .tables import free_name, light_batches, pieces, rows_from, stored
+from .tables import free_name, rows_from, stored
 
 NO_ID = -(1 << 63)
 #: Bits of a shingle's hash; the text's number takes the others while sorting.
 SHINGLE_BITS = 44
 #: Texts of each band that meet all others of it in one round.
 LEADERS = 5
-#: Counters that tell rare shingles from common ones; several shingles may share one.
-COUNTERS = 1 << 16
+#: Words of 64 marks that outline a text; a power of two.
+OUTLINE = 16
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,65 +131,82 @@ def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), later
 
 
-def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """About how many texts have a shingle: at least so many as the counter
-    ``shingle % COUNTERS`` says have one of its shingles."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for piece in pieces(batch, 0):
-                counts += np.bincount((weighted_shingles(piece.column(0), size)[1] % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
-
-    found = light_batches(texts.select("text")).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in found:
-        counts[counter] = n
-    return counts
-
-
-def rare_shingles(column: pa.Array, counts: np.ndarray, size: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rarest shingles of each text, of which two texts that are alike by
-    ``similarity`` share one: text and hash of each, and whether it is among the very rarest.
-
-    If two texts lack the shares u and v of each other's weight, their likeness is at
-    most 1 / (1 + u / (1 - u) + v / (1 - v)).  So neither lacks more than
-    1 - similarity, and one of them lacks at most (1 - similarity) / (1 + similarity).
-    As all texts have their shingles in the same order, the rarest that hold more than
-    the first share in one text and more than the second in the other meet.
+def rare_shingles(said: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, of which two texts of different roots
+    that are alike by ``similarity`` share one: (shingle, low, node, root, odds).
+
+    ``said`` has (shingle, node, root, share): the part of a text that each shingle makes up.
+    All texts have their shingles in one order: first those that no other root has, then the
+    others by the number of texts that have them.  ``odds`` is u / (1 - u) for the share u before a
+    shingle.  If it is the first that two texts have in common, they lack the shares u and v of
+    each other, and are alike by at most 1 / (1 + u / (1 - u) + v / (1 - v)).  ``low`` is the
+    smallest root that has the shingle.
     """
+    met = said.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    # Written out, so that the join can split a shingle that very many texts share.
+    common = said.join(stored(met.drop("high"), "met"), "shingle")
+    own, before = Window.partitionBy("node"), Window.partitionBy("node").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    first = 1 - F.sum("share").over(own) + F.coalesce(F.sum("share").over(before), F.lit(0.0))
+    # A little more than the share, so that rounding loses no pair.
+    rare = common.withColumn("before", F.greatest(first, F.lit(0.0))).filter(F.col("before") <= 1 - similarity + 1e-9)
+    return rare.select("shingle", "low", "node", "root", (F.col("before") / (1 - F.col("before"))).alias("odds"))
+
+
+def outlines(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text as marks in OUTLINE words of 64 bits, and the
+    smallest share that a shingle has.  A mark that only one of two texts has stands for a
+    shingle that the other lacks, while different shingles may share a mark."""
     text, shingle, weight, whole = weighted_shingles(column, size)
-    order = np.lexsort([shingle, counts[(shingle % U64(COUNTERS)).astype(np.int64)], text])
-    text, shingle, weight = text[order], shingle[order], weight[order]
-    upto = np.concatenate([[0], np.cumsum(weight)])
-    ends = np.searchsorted(text, np.arange(len(whole) + 1))
-    before = (upto[:-1] - upto[ends[text]]) / (upto[ends[text + 1]] - upto[ends[text]])
-    # A little more than the shares, so that rounding loses no pair.
-    rare = before <= 1 - similarity + 1e-9
-    return text[rare], shingle[rare], before[rare] <= (1 - similarity) / (1 + similarity) + 1e-9
+    marks = np.zeros((len(whole), OUTLINE), U64)
+    np.bitwise_or.at(marks, (text, (shingle >> U64(6) & U64(OUTLINE - 1)).astype(np.int64)), U64(1) << (shingle & U64(63)))
+    least = np.full(len(whole), np.inf)
+    np.minimum.at(least, text, weight)
+    return marks, least / np.maximum(np.bincount(text, weight, len(whole)), 1)
+
+
+def may_be_alike(similarity: float) -> Column:
+    """Whether two texts can be alike, by what each lacks of the other: the share
+    before the shingle they met on, or that of the marks that only one has."""
+    common = sum(F.bit_count(F.col(f"mark{i}").bitwiseAND(F.col(f"met_mark{i}"))) for i in range(OUTLINE))
+
+    def odds(side: str) -> Column:
+        lacks = (F.col(f"{side}marks") - common) * F.col(f"{side}least")
+        return F.greatest(F.col(f"{side}odds"), 1 / (1 - F.least(lacks - 1e-9, F.lit(0.999))) - 1)
+    most = 1 / similarity - 1 + 1e-6
+    return (F.col("odds") + F.col("met_odds") <= most) & (odds("") + odds("met_") <= most)
 
 
 def rare_pairs(members: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
-    """Pairs of texts that share a rare shingle, of those ``members`` (band,
-    node, root) whose band has several roots; each pair has two roots."""
+    """Pairs of texts that share a rare shingle and can be alike by ``similarity``, of those
+    ``members`` (band, node, root) whose band has several roots; each pair has two roots."""
     several = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     left = stored(members.join(several, "band", "left_semi").select("node", "root").distinct(), "left")
-    sent = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, size))
+    left = stored(left.join(texts, "node").select("node", "root", "text"), "left")
+
+    def shingles(piece: pa.RecordBatch) -> list[pa.Array]:
+        text, shingle, weight, whole = weighted_shingles(piece.column(2), size)
+        share = weight / np.bincount(text, weight, len(whole))[text]
+        return [pa.array(shingle.astype(np.int64)), piece.column(0).take(pa.array(text)), piece.column(1).take(pa.array(text)), pa.array(share)]
 
-    def pick(piece: pa.RecordBatch) -> list[pa.Array]:
-        text, shingle, rarest = rare_shingles(piece.column(2), sent.value, size, similarity)
-        return [pa.array(shingle.astype(np.int64)), piece.column(0).take(pa.array(text)), piece.column(1).take(pa.array(text)), pa.array(rarest)]
+    def outline(piece: pa.RecordBatch) -> list[pa.Array]:
+        marks, least = outlines(piece.column(2), size)
+        return [piece.column(0), pa.array(least), pa.array(np.bitwise_count(marks).sum(1, dtype=np.int32)), *(pa.array(m) for m in np.ascontiguousarray(marks.T).view(np.int64))]
 
-    rare = stored(rows_from(left.join(texts, "node").select("node", "root", "text"), "shingle long, node long, root long, rarest boolean", pick), "rare")
-    several = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("rarest").alias("any")).filter("low < high and any")
+    columns = [f"mark{i}" for i in range(OUTLINE)]
+    said = stored(rows_from(left, "shingle long, node long, root long, share double", shingles), "said")
+    rare = rare_shingles(said, similarity).join(rows_from(left, "node long, least double, marks int, " + ", ".join(f"{m} long" for m in columns), outline), "node")
     # Written out, so that the joins below can split a shingle that very many texts share.
-    rare = stored(rare.join(several.select("shingle", "low"), "shingle"), "shared")
-    one, other = rare.filter("rarest"), rare.select("shingle", F.col("node").alias("met"), F.col("root").alias("met_root"), "low")
+    rare = stored(rare, "rare")
+    other = rare.select("shingle", "low", *[F.col(c).alias(f"met_{c}") for c in ("node", "root", "odds", "least", "marks", *columns)])
+    # The odds of a pair that is alike add up to no more than this, so one of the two has at most half.
+    half = (1 / similarity - 1 + 1e-6) / 2
+    # A few thousand texts make millions of comparisons: dealt to all tasks, however small the table.
+    one = rare.filter(F.col("odds") <= half).repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    fits = may_be_alike(similarity)
     # Large groups mostly have the lowest root, and are not paired with themselves.
-    pairs = one.filter("root > low").drop("low").join(other, "shingle").filter("root > met_root").select("node", "met").union(
-        one.drop("low").join(other.filter("met_root > low"), "shingle").filter("root < met_root").select("node", "met"))
-    return pairs.select(F.least("node", "met").alias("a"), F.greatest("node", "met").alias("b")).distinct()
+    pairs = one.filter("root > low").drop("low").join(other, "shingle").filter((F.col("root") > F.col("met_root")) & fits).select("node", "met_node").union(
+        one.drop("low").join(other.filter((F.col("met_root") > F.col("low")) & (F.col("met_odds") > half)), "shingle").filter((F.col("root") < F.col("met_root")) & fits).select("node", "met_node"))
+    return pairs.select(F.least("node", "met_node").alias("a"), F.greatest("node", "met_node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 20, rows: int = 4,

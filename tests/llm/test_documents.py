@@ -129,17 +129,23 @@ def test_near_copies_among_letters_of_one_template_are_found(spark):
     assert got == {i: i - 1 if i % 50 == 1 else i for i in range(1500)}
 
 
-def test_rare_shingles_of_texts_that_are_alike_meet():
+def test_all_pairs_that_are_alike_are_found_on_rare_shingles(spark):
+    """Against all pairs: texts of many roots in one band, made of a few common passages with edits."""
     r = random.Random(5)
-    words = [[r.choice(WORDS) + str(r.randrange(4)) for _ in range(r.randrange(5, 40))] for _ in range(300)]
-    pairs = [(" ".join(w), " ".join(w[:-1] + ["new", "end", "last"][:r.randrange(4)])) for w in words]
-    pairs = [p for p in pairs if likeness(*p) >= 0.8 - 1e-12]
-    counts = np.random.default_rng(1).integers(0, 9, near_duplicates.COUNTERS)
-    (text_a, a, rarest_a), (text_b, b, rarest_b) = (near_duplicates.rare_shingles(pa.array(side), counts, 5, 0.8) for side in zip(*pairs))
-    assert len(pairs) > 50
-    for i in range(len(pairs)):
-        own_a, own_b = text_a == i, text_b == i
-        assert set(a[own_a & rarest_a]) & set(b[own_b]) or set(a[own_a]) & set(b[own_b & rarest_b])
+    bases = [[r.choice(WORDS) + str(r.randrange(9)) for _ in range(60)] for _ in range(4)]
+    texts = []
+    for i in range(160):
+        words = list(bases[i % 4])
+        for _ in range(r.randrange(4)):
+            words[r.randrange(len(words))] = r.choice(["new", f"own{i}", f"shared{i % 9}"])
+        texts.append(" ".join(words[:r.randrange(40, 61)] + words[:r.choice([0, 0, 9])]))
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "node long, text string")
+    members = table.selectExpr("1L band", "node", "node root")
+    got = {(p["a"], p["b"]) for p in near_duplicates.rare_pairs(members, table, 0.8, 5).collect()}
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    left, right = (pa.array([texts[p[side]] for p in pairs]) for side in (0, 1))
+    alike = {p for p, x in zip(pairs, near_duplicates.likeness(left, right, 5)) if x >= 0.8}
+    assert len(alike) > 100 and alike <= got and len(got) < len(pairs) / 4
 
 
 def test_components_of_random_links(spark):
