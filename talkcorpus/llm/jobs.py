@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from . import byte_pairs, chat_tree, conversation_repair, decontamination, exact_dedup, language, line_dedup, near_duplicates, quality, substring_dedup, token_alignment, toxicity
 from . import fingerprints as prints
-from .tables import fold_of, stored
+from .tables import bounded_sample, fold_of, stored
 
 TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -64,6 +64,15 @@ def labelled(spark: SparkSession, docs: DataFrame, folder: str, label: str) -> D
     return docs.select("doc_id", "text").join(labels, "doc_id")
 
 
+def labelled_sample(spark: SparkSession, docs: DataFrame, folder: str, label: str, most: int, held_out: Column | None = None) -> DataFrame:
+    """(doc_id, text, label) of about ``most`` documents that have this label, or
+    all if there are fewer.  The labels are sampled first; as few as they are, they go
+    to the documents, and no text is shuffled."""
+    labels = table(spark, folder, "labels").filter(F.col(label).isNotNull())
+    picked = bounded_sample(labels.filter(~held_out) if held_out is not None else labels, "doc_id", most)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", F.col(label).alias("label"))), "doc_id"), "labelled")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality.  Every fifth document by the
     hash of its id is held out from learning."""
@@ -85,7 +94,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic.  Every fourth document by the hash of
     its id is held out from learning."""
     docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), fold_of("doc_id", 4) == 2
-    field = toxicity.train(labelled(spark, docs, folder, "toxic").filter(~held_out))
+    field = toxicity.train(labelled_sample(spark, docs, folder, "toxic", toxicity.COUNTED_ROWS, held_out))
     out = toxicity.score_toxicity(docs, field)
     return out.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 

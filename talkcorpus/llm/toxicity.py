@@ -13,6 +13,7 @@ about the most toxic documents share; rare words are pure by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import ALNUM, FOLDED, lists, span_hashes, text_bytes, word_spans
-from .tables import bounded_sample, rows_from, with_columns
+from .tables import bounded_sample, light_batches, pieces, rows_from, with_columns
 
 #: Bytes of the beginnings that are features of a word, beside the word itself.
 BEGINNINGS = (4, 5, 6, 7, 8)
 BUCKETS = 1 << 20
+#: Labelled rows that the field is fitted to, and those that cues are counted over.
+FITTED_ROWS, COUNTED_ROWS = 8_000, 40_000
 #: Words of a run; all runs are worked on at once.
 CHAIN = 64
 
@@ -134,14 +137,20 @@ def logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> np.ndarray:
 def find_cues(sample: DataFrame, min_documents: int = 4, purity: float = 0.9) -> np.ndarray:
     """For each feature, the toxic documents of (text, label) that have it, if
     almost no others do; else 0."""
-    def compute(piece: pa.RecordBatch) -> list[pa.Array]:
-        spans, features = word_features(piece.column(0))
-        pairs = np.unique(np.repeat(spans.owner(), features.shape[1]) * BUCKETS + features.reshape(-1))
-        label = piece.column(1).to_numpy(zero_copy_only=False)[pairs // BUCKETS]
-        feature, at = np.unique(pairs % BUCKETS, return_inverse=True)
-        return [pa.array(feature), pa.array(np.bincount(at, label, len(feature)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(feature)))]
-
-    counts = rows_from(sample.select("text", "label"), "feature long, toxic long, documents long", compute)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Added up over the whole task, so that each feature is sent once.
+        toxic, documents = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for piece in pieces(batch, 0):
+                spans, features = word_features(piece.column(0))
+                pairs = np.unique(np.repeat(spans.owner(), features.shape[1]) * BUCKETS + features.reshape(-1))
+                label = piece.column(1).to_numpy(zero_copy_only=False)[pairs // BUCKETS]
+                documents += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+                toxic += np.bincount(pairs[label == 1] % BUCKETS, minlength=BUCKETS)
+        used = np.flatnonzero(documents)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, toxic[used], documents[used])], ["feature", "toxic", "documents"])
+
+    counts = light_batches(sample.select("text", "label")).mapInArrow(count, "feature long, toxic long, documents long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     found = counts.filter((F.col("toxic") >= min_documents) & (F.col("toxic") >= purity * F.col("documents")))
     found = found.select("feature", "toxic").toPandas()
@@ -150,16 +159,16 @@ def find_cues(sample: DataFrame, min_documents: int = 4, purity: float = 0.9) ->
     return cues
 
 
-def train(rows: DataFrame, doc_id: str = "doc_id", most: int = 8_000, epochs: int = 12) -> Field:
+def train(rows: DataFrame, doc_id: str = "doc_id", most: int = FITTED_ROWS, counted: int = COUNTED_ROWS, epochs: int = 12) -> Field:
     """Fit the field to labelled rows (``doc_id``, ``text``, ``label`` 0 or 1).
 
-    Cues are counted over about 5 times ``most`` rows, and the field is
+    Cues are counted over about ``counted`` rows, and the field is
     fitted on the driver to about ``most`` of them: their texts are cut into
     runs, and of each document the runs with a cue and one from anywhere are used.
     The weights of the document's score are fitted to the whole texts of these rows.
     """
     rows = rows.filter("label is not null and text is not null").select(doc_id, "text", F.col("label").cast("int").alias("label"))
-    cues = find_cues(bounded_sample(rows, doc_id, 5 * most))
+    cues = find_cues(bounded_sample(rows, doc_id, counted))
 
     def features_of(piece: pa.RecordBatch) -> list[pa.Array]:
         spans, features = word_features(piece.column(0))
