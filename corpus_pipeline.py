@@ -22,7 +22,7 @@ def _same_columns(out: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents scored below 0.3 by a tagger that learns from the labelled ones."""
-    field = toxicity.train(jobs.labelled(spark, docs, folder, "toxic"))
+    field = toxicity.train(jobs.labelled_sample(spark, docs, folder, "toxic", toxicity.COUNTED_ROWS))
     return _same_columns(toxicity.score_toxicity(docs, field).filter("toxicity < 0.3"), docs)
 
 
