@@ -14,26 +14,45 @@ ALPHA, BETA, GAMMA = 0.9, 3.0, 0.5
 def differing_words(ref: list[str], hyp: list[str]) -> list[tuple[str, str]]:
     """(ref word, hyp word) of every edit of a least-edit alignment, '' for the
     missing side.  Among equal alignments the choice runs from the ends
-    backwards: pair the last words, else drop the reference word, else the other."""
+    backwards: pair the last words, else drop the reference word, else the other.
+    Memory grows with the length of one text times the root of the other's."""
     while ref and hyp and ref[-1] == hyp[-1]:
         ref, hyp = ref[:-1], hyp[:-1]
     numbers: dict[str, int] = {}
     r = np.array([numbers.setdefault(w, len(numbers)) for w in ref], dtype=np.int64)
     h = np.array([numbers.setdefault(w, len(numbers)) for w in hyp], dtype=np.int64)
     steps = np.arange(len(h) + 1, dtype=np.int32)
-    cost = np.empty((len(r) + 1, len(h) + 1), dtype=np.int32)
-    cost[0] = steps
-    for i, word in enumerate(r, 1):
-        best = cost[i - 1] + 1
-        best[1:] = np.minimum(best[1:], cost[i - 1, :-1] + (h != word))
-        cost[i] = np.minimum.accumulate(best - steps) + steps
+
+    def table(row: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The costs after ``row`` for further reference words."""
+        cost = np.empty((len(words) + 1, len(row)), dtype=np.int32)
+        cost[0] = row
+        for i, word in enumerate(words, 1):
+            best = cost[i - 1] + 1
+            best[1:] = np.minimum(best[1:], cost[i - 1, :-1] + (h != word))
+            cost[i] = np.minimum.accumulate(best - steps) + steps
+        return cost
+
+    # Of the cost table, only the first row of each part is kept; the way back computes one part at a time again.
+    part = max(1, int(len(r) ** 0.5))
+    heads = [steps]
+    for begin in range(0, len(r) - part, part):
+        row = heads[-1]
+        for word in r[begin:begin + part]:
+            row = table(row, np.array([word]))[1]
+        heads.append(row)
+    low, cost = len(r) + 1, None
     out, i, j = [], len(r), len(h)
     while i or j:
-        if i and j and cost[i, j] == cost[i - 1, j - 1] + (r[i - 1] != h[j - 1]):
+        if i <= low and (i or cost is None):
+            low = max(0, (i - 1) // part * part)
+            cost = table(heads[low // part], r[low:low + part])
+        at = i - low
+        if i and j and cost[at, j] == cost[at - 1, j - 1] + (r[i - 1] != h[j - 1]):
             i, j = i - 1, j - 1
             if r[i] != h[j]:
                 out.append((ref[i], hyp[j]))
-        elif i and cost[i, j] == cost[i - 1, j] + 1:
+        elif i and cost[at, j] == cost[at - 1, j] + 1:
             i -= 1
             out.append((ref[i], ""))
         else:
@@ -82,6 +101,12 @@ def meteor_by_class(hyp: list[str], ref: list[str], classes: dict[str, set]) ->
     return (1 - GAMMA * (chunks / m) ** BETA) * p * r / (ALPHA * p + round(1 - ALPHA, 12) * r)
 
 
+@F.pandas_udf(T.DoubleType())
+def meteor_of_words(hyp: pd.Series, ref: pd.Series) -> pd.Series:
+    """``meteor_by_class`` over word arrays, equal words only."""
+    return pd.Series([None if h is None or r is None else meteor_by_class(h.tolist(), r.tolist(), {}) for h, r in zip(hyp, ref)], dtype="float64")
+
+
 @F.pandas_udf(T.DoubleType())
 def meteor_with_classes(hyp: pd.Series, ref: pd.Series, classes: pd.Series) -> pd.Series:
     """``meteor_by_class`` over word arrays; ``classes`` holds (word, class) pairs

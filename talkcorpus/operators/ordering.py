@@ -17,18 +17,24 @@ from ..session import checkpoint_root
 
 
 def number_in_blocks(df: DataFrame, group: Sequence[str], order: Sequence, block: Column,
-                     out: str = "seq_no") -> DataFrame:
+                     out: str = "seq_no", once: bool = False) -> DataFrame:
     """0-based position of each row within ``group`` in ``order``.
 
     ``block`` must be a non-decreasing function of the order (for instance
     ``floor(line_no / 65536)`` or ``floor(start_time / 3600)``); rows are
     numbered inside each (group, block) piece and shifted by the row count of
     the earlier pieces of the group.
+
+    Rows and counts each read ``df``.  With ``once``, for an input that is costly to compute, the
+    numbered pieces are written to the checkpoint folder and both read these.
     """
     group = list(group)
     base = df.withColumn("_blk", block)
     local = Window.partitionBy(*group, "_blk").orderBy(*order)
     d = base.withColumn("_local", F.row_number().over(local) - 1)
+    if once:
+        checkpoint_root(df.sparkSession)
+        base = d = d.checkpoint()
     counts = base.groupBy(*group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -35,8 +35,8 @@ def sample_fraction(df: DataFrame, group: Sequence[str], frac: float, seed: int,
     cols = df.columns
     h = df.withColumn("_h", row_hash(df, seed))
     ranked = number_in_blocks(h, group, ["_h", *[c for c in cols if c not in group]],
-                              F.shiftright("_h", 64 - BLOCK_BITS), out="_rank")
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+                              F.shiftright("_h", 64 - BLOCK_BITS), out="_rank", once=True)
+    sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     k = F.lit(frac) * F.col("_n")
     k = F.bround(k, 0) if rounding == "half_even" else F.floor(k)
     sizes = sizes.select(*group, k.cast("long").alias("_k"))

@@ -26,7 +26,7 @@ def srt_cues(attached: DataFrame, model: str) -> DataFrame:
     rows = attached.filter((F.col("model") == model) & F.col("text_pred").isNotNull()
                            & F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     numbered = number_in_blocks(rows, ["talk_id"], ["start_time", "segment_id", "end_time", "text_pred"],
-                                F.floor(F.col("start_time") / 3600), out="_pos")
+                                F.floor(F.col("start_time") / 3600), out="_pos", once=True)
     return numbered.select("talk_id", (F.col("_pos") + 1).cast("int").alias("cue_no"), "segment_id",
                            srt_timestamp("start_time").alias("start_ts"),
                            srt_timestamp("end_time").alias("end_ts"), F.col("text_pred").alias("text"))
@@ -41,7 +41,7 @@ def translated_cues(segments: DataFrame, latest: DataFrame) -> DataFrame:
                           strip_or_null("prediction").alias("text"))
             .filter(F.col("text").isNotNull()).join(timed, "segment_id"))
     numbered = number_in_blocks(rows, DOCUMENT, ["start_time", "segment_id", "end_time"],
-                                F.floor(F.col("start_time") / 3600), out="_pos")
+                                F.floor(F.col("start_time") / 3600), out="_pos", once=True)
     return numbered.select(*DOCUMENT, (F.col("_pos") + 1).cast("int").alias("cue_no"), "segment_id",
                            srt_timestamp("start_time").alias("start_ts"),
                            srt_timestamp("end_time").alias("end_ts"), "text")

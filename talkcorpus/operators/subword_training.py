@@ -6,19 +6,14 @@ whose size is bounded by the vocabulary of the language, not by the corpus.
 Each word is an array of symbols, initially the code points of '▁' + word.
 
 A round counts the adjacent symbol pairs of all words, weighted by the word
-count (again one aggregation), keeps the best few candidates per language
-with a window group limit (a per-partition top-k before the shuffle), and
-brings only those candidates to the driver.  From them it picks up to
-``merges_per_round`` pairs in order of (count desc, left asc, right asc),
-skipping any pair that chains with one already picked (its left symbol is the
-right symbol of a picked pair, or the other way round), and rewrites every
-word with them in one projection.  Pairs that do not chain never overlap in a
-word and do not change each other's counts, so with ``merges_per_round=1``
-the merge sequence is exactly the classic one; with more per round a pair
-formed by a merge of the same round waits for the next round, so the merge
-*order* may differ slightly from the one-at-a-time sequence.  The word table
-is checkpointed to the shared checkpoint folder every few rounds to cut the
-plan lineage.
+count, and takes the most frequent ones of each language with all their ties.  Every
+pair that the next merges can make out of others lies within a run of such frequent pairs: a pair
+at the edge of a run is rarer than all of them.  So the words are cut into
+these runs, equal runs are counted together, and one task per language learns from the
+short table of runs, one merge after the other, with an index from each pair to the runs
+that hold it.  It stops where pairs outside the runs could come next.  The merges are thus
+exactly those of learning one at a time over all words, however many a round takes.  Each round
+rewrites the words, which are checkpointed every few rounds to cut the plan lineage.
 
 Pieces: ids 0–3 are ``<pad> <unk> <s> </s>``; then the most frequent single
 code points; then merged pieces in merge order.  A piece's score is minus its
@@ -27,7 +22,9 @@ rank, so the encoder (highest score first) applies earlier merges first.
 
 from __future__ import annotations
 
+import heapq
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -38,8 +35,6 @@ from ..functions.text import split_ws
 from ..session import checkpoint_root
 from .subwords import SPECIALS, WORD_MARK
 
-_SEP = "\u0000"
-
 
 @F.pandas_udf(T.StringType())
 def nfkc(text: pd.Series) -> pd.Series:
@@ -68,52 +63,120 @@ def pair_counts(words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def top_candidates(pairs: DataFrame, per_lang: int) -> list[tuple]:
-    """The best ``per_lang`` pairs of each language, (lang, left, right, n)."""
-    w = Window.partitionBy("lang").orderBy(F.desc("n"), "left", "right")
-    best = pairs.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= per_lang)
-    return [(r["lang"], r["left"], r["right"], int(r["n"]))
-            for r in best.select("lang", "left", "right", "n").collect()]
-
-
-def choose_merges(candidates: list[tuple], per_round: int, room: dict[str, int]) -> dict[str, list]:
-    """Per language, up to ``per_round`` pairs that do not chain (no pair's
-    right symbol is another's left symbol), best first."""
-    chosen: dict[str, list] = {}
-    by_lang: dict[str, list] = {}
-    for lang, left, right, n in candidates:
-        by_lang.setdefault(lang, []).append((-n, left, right))
-    for lang, cands in by_lang.items():
-        lefts: set[str] = set()
-        rights: set[str] = set()
-        picked = []
-        for _, left, right in sorted(cands):
-            if len(picked) >= min(per_round, room.get(lang, 0)):
-                break
-            if left in rights or right in lefts:
-                continue
-            picked.append((left, right))
-            lefts.add(left)
-            rights.add(right)
-        if picked:
-            chosen[lang] = picked
-    return chosen
+def frequent_pairs(pairs: DataFrame, per_lang: int) -> dict[str, dict[tuple, int]]:
+    """The best ``per_lang`` pairs of each language and the ties of the last, with their counts."""
+    w = Window.partitionBy("lang").orderBy(F.desc("n"))
+    best = pairs.withColumn("_rk", F.rank().over(w)).filter(F.col("_rk") <= per_lang)
+    out: dict[str, dict[tuple, int]] = {}
+    for r in best.select("lang", "left", "right", "n").collect():
+        out.setdefault(r["lang"], {})[r["left"], r["right"]] = int(r["n"])
+    return out
+
+
+def joined(word: Sequence[str], left: str, right: str) -> list[str]:
+    """The word with each ``left``, ``right`` as one symbol, from left to right."""
+    out, i = [], 0
+    while i < len(word):
+        both = word[i] == left and i + 1 < len(word) and word[i + 1] == right
+        out.append(left + right if both else word[i])
+        i += 2 if both else 1
+    return out
+
+
+def frequent_runs(words: DataFrame, frequent: dict[str, dict[tuple, int]]) -> DataFrame:
+    """(lang, syms, n): the longest runs of symbols whose neighbours are all frequent pairs."""
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+    def cut(lang: pd.Series, syms: pd.Series) -> pd.Series:
+        def one(pairs, word):
+            runs, begin = [], 0
+            for i in range(1, len(word) + 1):
+                if i == len(word) or (word[i - 1], word[i]) not in pairs:
+                    if i - begin > 1:
+                        runs.append(word[begin:i])
+                    begin = i
+            return runs
+        return pd.Series([one(frequent.get(l, ()), w.tolist()) for l, w in zip(lang, syms)], dtype=object)
+
+    runs = words.select("lang", F.explode_outer(cut("lang", "syms")).alias("syms"), "n").filter(F.col("syms").isNotNull())
+    return runs.groupBy("lang", "syms").agg(F.sum("n").alias("n"))
+
+
+def learn_merges(runs: list[tuple[list[str], int]], least: int, most: int) -> list[tuple[str, str]]:
+    """Up to ``most`` merges in order, of pairs that occur ``least`` times or more; the
+    best has the highest count, then comes first.  Only runs that hold a merged pair are counted anew."""
+    runs = [(list(w), n) for w, n in runs]
+    counts: dict[tuple, int] = {}
+    holders: dict[tuple, set[int]] = {}
+    for k, (word, n) in enumerate(runs):
+        for pair in zip(word, word[1:]):
+            counts[pair] = counts.get(pair, 0) + n
+            holders.setdefault(pair, set()).add(k)
+    heap = [(-n, *pair) for pair, n in counts.items()]
+    heapq.heapify(heap)
+    merges: list[tuple[str, str]] = []
+    while heap and len(merges) < most:
+        n, left, right = heapq.heappop(heap)
+        now = counts.get((left, right), 0)
+        if now != -n:
+            continue  # its present count stands elsewhere in the heap
+        if now < least:
+            break
+        merges.append((left, right))
+        changed = set()
+        for k in holders.pop((left, right)):
+            word, weight = runs[k]
+            new = joined(word, left, right)
+            for pair in zip(word, word[1:]):
+                counts[pair] -= weight
+                changed.add(pair)
+            for pair in zip(new, new[1:]):
+                counts[pair] = counts.get(pair, 0) + weight
+                holders.setdefault(pair, set()).add(k)
+                changed.add(pair)
+            runs[k] = new, weight
+        for pair in changed:
+            if counts[pair] > 0:
+                heapq.heappush(heap, (-counts[pair], *pair))
+    return merges
+
+
+def next_merges(words: DataFrame, per_round: int, room: dict[str, int]) -> dict[str, list[tuple[str, str]]]:
+    """The merges of one round for each language that has room for more."""
+    frequent = {l: p for l, p in frequent_pairs(pair_counts(words), per_round).items() if room.get(l, 0) > 0}
+    least = {l: min(p.values()) for l, p in frequent.items()}
+
+    def learn(table: pd.DataFrame) -> pd.DataFrame:
+        lang = table["lang"].iloc[0]
+        merges = learn_merges(list(zip(table["syms"], table["n"].tolist())), least[lang], room[lang])
+        return pd.DataFrame({"lang": lang, "no": range(len(merges)), "left": [m[0] for m in merges], "right": [m[1] for m in merges]})
+
+    out: dict[str, list] = {}
+    found = frequent_runs(words, frequent).groupBy("lang").applyInPandas(learn, "lang string, no int, left string, right string")
+    for r in sorted(found.collect()):
+        out.setdefault(r["lang"], []).append((r["left"], r["right"]))
+    return out
 
 
 def apply_merges(words: DataFrame, chosen: dict[str, list]) -> DataFrame:
-    """Rewrite each word left to right with its language's chosen merges."""
-    merges = {lang: set(pairs) for lang, pairs in chosen.items()}
+    """Rewrite each word with its language's merges, one after the other."""
+    places: dict[str, dict[tuple, list[int]]] = {}
+    for lang, merges in chosen.items():
+        own = places.setdefault(lang, {})
+        for i, pair in enumerate(merges):
+            own.setdefault(pair, []).append(i)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def rewrite(lang: pd.Series, syms: pd.Series) -> pd.Series:
-        def one(pairs, word):
-            out, i = [], 0
-            while i < len(word):
-                joined = i + 1 < len(word) and (word[i], word[i + 1]) in pairs
-                out.append(word[i] + word[i + 1] if joined else word[i])
-                i += 2 if joined else 1
-            return out
-        return pd.Series([one(merges.get(l, ()), w) for l, w in zip(lang, syms)], dtype=object)
+        def one(merges, word):
+            done = -1
+            while True:
+                # The next merge that the word holds, of those after the last one.
+                due = [(i, pair) for pair in zip(word, word[1:]) for i in merges.get(pair, ()) if i > done]
+                if not due:
+                    return word
+                done, pair = min(due)
+                word = joined(word, *pair)
+        return pd.Series([one(places.get(l, {}), w.tolist()) for l, w in zip(lang, syms)], dtype=object)
 
     return words.select("lang", rewrite("lang", "syms").alias("syms"), "n")
 
@@ -122,6 +185,7 @@ def train_bpe(texts: DataFrame, vocab_size: int = 8000, merges_per_round: int =
               checkpoint_every: int = 4, lang: str = "lang",
               text: str = "text") -> DataFrame:
     """Vocabulary per language: (lang, piece_id, piece, score), ids 0..n−1.
+    ``merges_per_round`` is how many frequent pairs a round looks at; the result does not depend on it.
     Training ends at ``vocab_size`` pieces, or when every word is one piece."""
     spark = texts.sparkSession
     checkpoint_root(spark)
@@ -137,8 +201,7 @@ def train_bpe(texts: DataFrame, vocab_size: int = 8000, merges_per_round: int =
     learned: list[tuple] = []
     rounds = 0
     while any(v > 0 for v in room.values()):
-        cands = top_candidates(pair_counts(words), 4 * merges_per_round)
-        chosen = choose_merges(cands, merges_per_round, room)
+        chosen = next_merges(words, merges_per_round, room)
         if not chosen:
             break
         for lang_name, ps in chosen.items():

@@ -3,6 +3,7 @@ learner; more merges per round keep the vocabulary size and round-trip."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ TEXTS = [("fr", "le chat est là le chat dort"), ("fr", "les chats sont là"), (
          ("en", "the cat is there the cat sleeps"), ("en", "cats and dogs"), ("en", None)]
 
 
-def naive_bpe(texts, merges):
+def naive_bpe(texts, merges, least=2):
     words = Counter()
     for t in texts:
         for w in t.split():
@@ -25,7 +26,7 @@ def naive_bpe(texts, merges):
         for syms, n in words.items():
             for a, b in zip(syms, syms[1:]):
                 pairs[(a, b)] += n
-        pairs = {p: n for p, n in pairs.items() if n >= 2}
+        pairs = {p: n for p, n in pairs.items() if n >= least}
         if not pairs:
             break
         best = min(pairs, key=lambda p: (-pairs[p], p))
@@ -55,6 +56,17 @@ def test_one_merge_per_round_equals_sequential(spark):
     assert merged == want
 
 
+def test_any_number_of_merges_a_round_gives_the_same_vocabulary(spark):
+    """Many ties, overlapping pairs and pieces reached in two ways, against the sequential learner."""
+    r = random.Random(3)
+    texts = [" ".join("".join(r.choices("aab c", k=r.randrange(1, 9))) for _ in range(30)) for _ in range(12)]
+    df = spark.createDataFrame([("fr", t) for t in texts], "lang string, text string")
+    got = [[(p["piece_id"], p["piece"]) for p in train_bpe(df, 60, k).orderBy("piece_id").collect()] for k in (1, 5, 128)]
+    assert got[0] == got[1] == got[2]
+    merged = list(dict.fromkeys(naive_bpe(texts, 52, least=1)))
+    assert [p for _, p in got[0] if len(p) > 1 and not p.startswith("<")] == merged
+
+
 def test_batched_rounds_give_a_usable_vocabulary(spark):
     df = spark.createDataFrame(TEXTS, "lang string, text string").filter(F.col("text").isNotNull())
     vocab = train_bpe(df, vocab_size=40, merges_per_round=8)
