@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import index as ix
 from ..functions.text import WHITESPACE
+from ..session import scratch_path
 from ..sources.tables import Corpus
+from ..sources.writers import replace_partitions, write_table
+
+#: The folder name of an empty partition value.
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def parse_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,25 +141,53 @@ def reload_index_csv(spark: SparkSession, folder: str, path: str | None = None)
     """The master index written as CSV (header, one folder per split) and
     read back with the declared schema and the missing-value tokens."""
     from ..schemas import MASTER_INDEX
-    from ..session import scratch_path
     from ..sources.csv_index import read_index_csv, write_index_csv
     path = path or scratch_path(spark, "master-csv")
     write_index_csv(master(spark, folder), path)
     return read_index_csv(spark, path, MASTER_INDEX)
 
 
+def store_deliveries(segment_lines: DataFrame, text_lines: DataFrame, out: str) -> None:
+    """Store the master index, the recognition index, the bitext and the quarantined
+    lines of all deliveries that these lines are of, each below ``out/<table>/delivery=<bNN>``.
+
+    What was stored of these deliveries is replaced whole, also parts that they no
+    longer have; other deliveries stay.  The index is built once, for all of them, in a
+    scratch folder; a rerun after a stop replaces the same folders again.
+    """
+    spark = segment_lines.sparkSession
+    built = scratch_path(spark, "deliveries")
+    tables = {"master": ix.master_index(segment_lines, text_lines, keep_delivery=True),
+              "quarantine": ix.segment_quarantine(segment_lines).withColumn("delivery", ix.delivery_of("archive"))}
+    for name, rows in tables.items():
+        write_table(rows, f"{built}/{name}", ["delivery"])
+
+    def rows_of(name: str, delivery: str) -> DataFrame:
+        stored = spark.read.schema(tables[name].schema).parquet(f"{built}/{name}")
+        # An empty name is stored as null.
+        return stored.filter(F.coalesce("delivery", F.lit("")) == delivery).drop("delivery")
+
+    # One row for each delivery, of which there are as many as archive names.
+    for (delivery,) in segment_lines.select(ix.delivery_of("archive")).distinct().collect():
+        master, folder = rows_of("master", delivery), f"delivery={delivery or HIVE_NULL}"
+        write_table(master, f"{out}/master/{folder}", ["split"])
+        write_table(ix.asr_index(master), f"{out}/asr_index/{folder}", ["split"])
+        write_table(ix.bitext_long(master), f"{out}/bitext/{folder}", ["lang"])
+        write_table(rows_of("quarantine", delivery), f"{out}/quarantine/{folder}", ["archive"])
+
+
 def build_index_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the master index (partitioned by delivery), the
-    recognition index per split, the bitext per language and the quarantined
-    segment lines; rerunning for a delivery replaces its partitions."""
-    from ..sources.writers import replace_partitions, write_table
+    """Write the master index, the recognition index (both by delivery and
+    split), the bitext (by delivery and language) and the quarantined segment lines;
+    rerunning for a delivery replaces all that was stored of it."""
     c = Corpus(spark, folder)
-    write_table(ix.segment_quarantine(c.segment_lines), f"{out}/quarantine", ["archive"])
-    replace_partitions(master(spark, folder, keep_delivery=True), f"{out}/master", ["delivery"])
-    stored = spark.read.parquet(f"{out}/master")
-    write_table(ix.asr_index(stored), f"{out}/asr_index", ["split"])
-    write_table(ix.bitext_long(stored), f"{out}/bitext", ["lang"])
-    return stored
+    store_deliveries(c.segment_lines, c.text_lines, out)
+    return spark.read.parquet(f"{out}/master")
+
+
+def write_member_lists(spark: SparkSession, folder: str, out: str) -> None:
+    """The list of the members to extract, one folder ``out/archive=<name>`` for each archive."""
+    replace_partitions(list_text_members(spark, folder), out, ["archive"])
 
 
 def upsert_master_index(spark: SparkSession, folder: str, delivery: str | None = None) -> DataFrame:
@@ -172,15 +206,42 @@ def upsert_master_index(spark: SparkSession, folder: str, delivery: str | None =
 
 
 def upsert_delivery_job(spark: SparkSession, folder: str, out: str, delivery: str) -> None:
-    """Rebuild one delivery into the stored master index at ``out/master``;
-    that delivery's rows are replaced as a whole, also those of a split that it
-    no longer has, and all others stay."""
-    from ..sources.writers import write_table
+    """Rebuild one delivery into the tables stored at ``out``: its rows are replaced
+    as a whole in the master index and in all that is derived from it."""
     c = Corpus(spark, folder)
     of_delivery = ix.delivery_of("archive") == delivery
-    batch = ix.master_index(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery),
-                            keep_delivery=True)
-    write_table(batch.drop("delivery"), f"{out}/master/delivery={delivery}", partitionOverwriteMode="static")
+    store_deliveries(c.segment_lines.filter(of_delivery), c.text_lines.filter(of_delivery), out)
+
+
+def stored_parts(spark: SparkSession, out: str) -> DataFrame:
+    """All rows of the stored recognition index (part ``fr``) and bitext (part: the
+    language), as (split, part, row): the row's columns as one struct."""
+    names = [*ix.ASR_INDEX_COLUMNS, "delivery"]
+    asr = spark.read.schema(T.StructType([T.StructField(n, T.DoubleType() if n.endswith("_time") else T.StringType()) for n in names])).parquet(f"{out}/asr_index")
+    bitext = spark.read.schema("split string, segment_id string, text_src string, text_tgt string, lang string, delivery string").parquet(f"{out}/bitext")
+    heard = F.struct(*[F.col(c).cast("string") for c in ("segment_id", "talk_id", "start_time", "end_time", "wav_path", "text_fr")])
+    pairs = F.struct("segment_id", F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("string"), "text_src", "text_tgt")
+    row = "struct<segment_id: string, talk_id: string, start_time: string, end_time: string, source: string, text: string>"
+    return asr.select("split", F.lit("fr").alias("part"), heard.cast(row).alias("row")).unionByName(
+        bitext.select("split", F.col("lang").alias("part"), pairs.cast(row).alias("row")))
+
+
+def redeliver(segment_lines: DataFrame, text_lines: DataFrame, out: str) -> DataFrame:
+    """Take in corrected deliveries and report what changed in the stored tables.
+
+    One row (split, part, kept, added, removed) for each split and part of the recognition
+    index (``fr``) and the bitext (its languages): how many different rows are there before and after,
+    only after, and only before.  The report is stored at ``out/changes``.
+    """
+    spark = segment_lines.sparkSession
+    before = scratch_path(spark, "before")
+    write_table(stored_parts(spark, out), before)
+    store_deliveries(segment_lines, text_lines, out)
+    both = spark.read.parquet(before).withColumn("old", F.lit(True)).unionByName(stored_parts(spark, out).withColumn("old", F.lit(False)))
+    rows = both.groupBy("split", "part", "row").agg(F.max("old").alias("was"), F.max(~F.col("old")).alias("is"))
+    report = rows.groupBy("split", "part").agg(F.count_if(F.col("was") & F.col("is")).alias("kept"), F.count_if(~F.col("was")).alias("added"), F.count_if(~F.col("is")).alias("removed"))
+    write_table(report, f"{out}/changes")
+    return spark.read.schema(report.schema).parquet(f"{out}/changes")
 
 
 # ---------------------------------------------------------------------------

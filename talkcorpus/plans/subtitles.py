@@ -14,6 +14,7 @@ from ..operators import audio as au
 from ..operators import index as ix
 from ..operators import latest as lt
 from ..operators import subtitles as st
+from ..sources.named_files import write_named_files
 from ..sources.tables import Corpus
 from . import asr as pasr
 from . import index as pix
@@ -62,6 +63,12 @@ def write_documents_job(docs: DataFrame, text_col: str, out: str, by: Sequence[s
          .repartition(*by).write.mode("overwrite").partitionBy(*by).text(out))
 
 
+def write_subtitle_files(docs: DataFrame, root: str, by: Sequence[str] = ("talk_id",)) -> None:
+    """One UTF-8 file ``<root>/<talk_id>.srt`` for each subtitle document (with further
+    columns in ``by``: a folder for each value before the last)."""
+    write_named_files(docs.select(F.concat(F.concat_ws("/", *by), F.lit(".srt")).alias("file"), F.col("srt").alias("content")), root)
+
+
 # Reference SQL (DuckDB): cues of the default model, stamps rounded once to
 # whole milliseconds (half up) on the exact decimal value.
 REFERENCE_SQL_QUERIES = ("srt_cues",)

@@ -4,8 +4,9 @@
 bytes of the members the indexer extracts (text and metadata, never
 recordings).  It is a Python Data Source with one input partition per
 archive: gzip is not splittable, so parallelism is the number of archives,
-and each task streams its archive once without extracting it to disk.  A
-path that does not exist fails the read: a corpus without it would be incomplete.
+and each task streams its archive once without extracting it to disk.  Archives may lie
+on shared storage: paths may be URIs of a file system that Arrow knows (``file:``, ``hdfs:``, ``s3:``, ``gs:``).
+A path that does not exist fails the read: a corpus without it would be incomplete.
 
 ``member_lines`` turns the carried text members into numbered lines — the
 ``segment_lines`` / ``text_lines`` shape the index jobs read.
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from .named_files import file_system
+
 ARCHIVE_SCHEMA = "archive string, member string, size_bytes bigint, modified timestamp, content binary"
 TEXT_SUFFIXES = (".yaml", ".fr", ".en", ".es", ".pt", ".txt")
 
@@ -51,7 +54,8 @@ class _ArchiveReader(DataSourceReader):
         import tarfile
         path = partition.value
         archive = os.path.basename(path)
-        with tarfile.open(path, "r|gz") as tar:
+        store, place = file_system(path)
+        with store.open_input_stream(place, compression=None) as stream, tarfile.open(fileobj=stream, mode="r|gz") as tar:
             for m in tar:
                 name = m.name + ("/" if m.isdir() and not m.name.endswith("/") else "")
                 content = None

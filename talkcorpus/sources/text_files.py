@@ -24,7 +24,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     even if Spark computes a part of them again.
     """
     checkpoint_root(spark)
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
+    # Paths come percent-encoded, but for plus signs.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(paths).select(path.alias("path"), F.col("_metadata.file_block_start").alias("_start"),
                                           F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")).checkpoint()
     ranges = lines.groupBy("path", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,4 +43,4 @@ def extracted_lines(spark: SparkSession, root: str, members: str = "*/data/*/txt
     parts = F.split("path", "/")
     name = F.element_at(parts, -depth - 1)
     member = F.array_join(F.slice(parts, -depth, depth), "/")
-    return lines.select(F.url_decode(name).alias("archive"), F.url_decode(member).alias("member"), "line_no", "line")
+    return lines.select(name.alias("archive"), member.alias("member"), "line_no", "line")

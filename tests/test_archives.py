@@ -50,6 +50,13 @@ def test_read_archive_and_lines(spark, tmp_path):
         [("s1", 0, "valid"), ("s2", 1, "valid")]
 
 
+def test_archives_named_by_uri_give_the_same_rows(spark, tmp_path):
+    path = tmp_path / "talks_b01_fr-fr.tgz"
+    make_archive(path)
+    plain, uri = (sorted(map(tuple, read_archive_members(spark, [p]).select("archive", "member", "size_bytes", "modified").collect())) for p in (str(path), path.as_uri()))
+    assert plain == uri and len(plain) == 6
+
+
 def test_missing_archive_fails_the_read(spark, tmp_path):
     with pytest.raises(Exception, match="missing.tgz"):
         read_archive_members(spark, [str(tmp_path / "missing.tgz")]).collect()

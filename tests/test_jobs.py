@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import io
+import wave
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +16,12 @@ from talkcorpus.functions.alignment import differing_words, meteor_by_class
 from talkcorpus.operators import audio as au
 from talkcorpus.operators import mt_eval as mt
 from talkcorpus.operators import subtitles as st
+from talkcorpus.operators.index import delivery_of
 from talkcorpus.operators.ordering import number_by_range
 from talkcorpus.plans import asr, index, subtitles
+from talkcorpus.sources.named_files import read_named_files, write_named_files
+from talkcorpus.sources.tables import Corpus
+from talkcorpus.sources.writers import replace_partitions, write_table
 from talkcorpus.streaming import results as rs
 
 HYP = "segment_id string, talk_id string, model string, hypothesis string, decoded_at timestamp"
@@ -35,8 +43,7 @@ def corpus(spark, folder, splits):
 def test_redelivery_without_a_split_removes_its_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     index.build_index_job(spark, corpus(spark, tmp_path / "first", ["train", "valid"]), out)
-    spark.createDataFrame([("kept", "valid")], "segment_id string, split string").write.parquet(
-        f"{out}/master/delivery=b01")
+    spark.createDataFrame([("kept",)], "segment_id string").write.parquet(f"{out}/master/delivery=b01/split=valid")
     index.upsert_delivery_job(spark, corpus(spark, tmp_path / "second", ["train"]), out, "b00")
     got = sorted(r[0] for r in spark.read.parquet(f"{out}/master").select("segment_id").collect())
     assert got == ["kept", "train_0", "train_1"]
@@ -169,3 +176,73 @@ def test_transcription_resumes(spark, tmp_path):
     got = asr.transcribe_open_segments(segments, audio, store, never, 3)
     assert sorted((r["segment_id"], r["text_pred"], r["run"]) for r in got.collect()) == [
         ("a", "32044", 1), ("b", "16044", 2), ("c", None, 2)]
+
+
+def test_named_files_are_whole_and_repeatable(spark, tmp_path):
+    root = str(tmp_path / "files")
+    rows = spark.createDataFrame([("a/one.txt", "é"), ("a/two.txt", "2"), ("b+c/three x.txt", "3")], "file string, content string")
+    for _ in range(2):
+        write_named_files(rows, root)
+    got = {r["file"]: bytes(r["content"]).decode() for r in read_named_files(spark, root, 2).collect()}
+    assert got == {"a/one.txt": "é", "a/two.txt": "2", "b+c/three x.txt": "3"}
+    # A task that fails leaves none of its files.
+    with pytest.raises(Exception, match="not a file name"):
+        write_named_files(spark.createDataFrame([("new/four.txt", "4"), ("../five.txt", "5")], "file string, content string").coalesce(1), root)
+    assert read_named_files(spark, root, 2).count() == 3 and not list((tmp_path / "files" / "_writing").iterdir())
+
+
+def test_subtitle_files_have_the_name_of_their_talk(spark, tmp_path):
+    docs = spark.createDataFrame([("t1", "en", "1\nHi\n\n"), ("t2", "en", "")], "talk_id string, lang string, srt string")
+    subtitles.write_subtitle_files(docs, str(tmp_path / "srt"), ["lang", "talk_id"])
+    assert (tmp_path / "srt" / "en" / "t1.srt").read_text() == "1\nHi\n\n" and (tmp_path / "srt" / "en" / "t2.srt").read_text() == ""
+
+
+def test_speech_set_has_a_file_for_each_segment_with_sound(spark, tmp_path):
+    def sound(ms):
+        buffer = io.BytesIO()
+        with wave.open(buffer, "wb") as w:
+            w.setnchannels(1), w.setsampwidth(2), w.setframerate(16000)
+            w.writeframes(np.full(16 * ms, 900, "<i2").tobytes())
+        return buffer.getvalue()
+    segments = spark.createDataFrame([("a", "t", "train", 0.0, 0.5, "un"), ("a", "t", "train", 0.0, 0.5, "un"), ("b", "t", "valid", 0.9, 2.0, "deux"),
+                                      ("c", "t", "train", 3.0, 4.0, "late"), ("d", "t", "train", 0.0, None, "no end"), ("e", "mute", "train", 0.0, 1.0, "no sound")],
+                                     schemas.SHORT_TALK_SEGMENTS)
+    audio = spark.createDataFrame([("t", sound(1000)), ("mute", None)], schemas.SHORT_TALK_AUDIO)
+    out = str(tmp_path / "set")
+    for _ in range(2):
+        got = {tuple(r) for r in au.inspect_clips(au.export_clips(segments, audio, out), out).collect()}
+        assert got == {("train/a.wav", "a", 8000, True, "un"), ("valid/b.wav", "b", 1600, True, "deux"), ("train/c.wav", "c", 0, False, "late")}
+    assert sorted(p.name for p in (tmp_path / "set" / "clips" / "train").glob("*.wav")) == ["a.wav", "c.wav"]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_written_tables_do_not_depend_on_the_session(spark, tmp_path, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        path, rows = str(tmp_path / "table"), spark.createDataFrame([("a", 1), ("b", 2)], "model string, n int")
+        write_table(rows, path, ["model"])
+        write_table(rows.filter("model = 'a'"), path, ["model"])
+        assert [r["model"] for r in spark.read.parquet(path).collect()] == ["a"]
+        replace_partitions(rows.filter("model = 'b'"), path, ["model"])
+        assert sorted(r["model"] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_redelivery_updates_all_stored_tables(spark, sf0001, tmp_path):
+    """The first arrival of the last delivery has its sentence lines cut short (made up for the test)."""
+    c, out = Corpus(spark, sf0001), str(tmp_path / "out")
+    last = c.segment_lines.select(F.max(delivery_of("archive"))).first()[0]
+    is_last = delivery_of("archive") == last
+    index.store_deliveries(c.segment_lines, c.text_lines.withColumn("line", F.when(is_last, F.substring("line", 1, 9)).otherwise(F.col("line"))), out)
+    kept_before = collections.Counter((r["split"], r["part"]) for r in index.stored_parts(spark, out).distinct().collect())
+    report = {(r["split"], r["part"]): r for r in index.redeliver(c.segment_lines.filter(is_last), c.text_lines.filter(is_last), out).collect()}
+    for table, built in (("asr_index", index.asr_index), ("bitext", index.bitext_long)):
+        want = built(spark, sf0001)
+        stored = spark.read.parquet(f"{out}/{table}").select(*want.columns)
+        assert collections.Counter(map(tuple, stored.collect())) == collections.Counter(map(tuple, want.collect()))
+    assert {k: r["kept"] + r["removed"] for k, r in report.items() if r["kept"] + r["removed"]} == kept_before
+    assert sum(r["added"] for r in report.values()) > 0
+    again = index.redeliver(c.segment_lines.filter(is_last), c.text_lines.filter(is_last), out).collect()
+    assert all(r["added"] == r["removed"] == 0 for r in again)
