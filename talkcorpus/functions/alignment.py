@@ -101,12 +101,6 @@ def meteor_by_class(hyp: list[str], ref: list[str], classes: dict[str, set]) ->
     return (1 - GAMMA * (chunks / m) ** BETA) * p * r / (ALPHA * p + round(1 - ALPHA, 12) * r)
 
 
-@F.pandas_udf(T.DoubleType())
-def meteor_of_words(hyp: pd.Series, ref: pd.Series) -> pd.Series:
-    """``meteor_by_class`` over word arrays, equal words only."""
-    return pd.Series([None if h is None or r is None else meteor_by_class(h.tolist(), r.tolist(), {}) for h, r in zip(hyp, ref)], dtype="float64")
-
-
 @F.pandas_udf(T.DoubleType())
 def meteor_with_classes(hyp: pd.Series, ref: pd.Series, classes: pd.Series) -> pd.Series:
     """``meteor_by_class`` over word arrays; ``classes`` holds (word, class) pairs
