@@ -41,6 +41,15 @@ def unescape(text: str) -> str:
     return _DISARMED.sub(lambda m: m[0][0] + m[0][2:], text)
 
 
+def escape_role(role: str) -> str:
+    """As ``escape``, and without the mark that ends a role."""
+    return re.sub(r"\|(\\*>)", r"|\\\1", escape(role))
+
+
+def unescape_role(role: str) -> str:
+    return unescape(re.sub(r"\|\\(\\*>)", r"|\1", role))
+
+
 class Pack:
     """Turns written one after the other, and the branch that leads to the last."""
 
@@ -54,7 +63,7 @@ class Pack:
             shared += 1
         del self.branch[shared:]
         for role, text in turns[shared:]:
-            head, body = f"<|{escape(role)}|>\n", escape(text)
+            head, body = f"<|{escape_role(role)}|>\n", escape(text)
             above = [self.turns[i] for _, i in self.branch]
             start, begin = self.size, self.size + len(head)
             self.parts.append(head + body + END)
@@ -101,7 +110,7 @@ def pack_conversations(rows: DataFrame, pack_chars: int = PACK_CHARS) -> DataFra
 def read_turn(text: str) -> tuple[str, str]:
     """Role and text of one formatted turn."""
     role, _, body = text[2:-len(END)].partition("|>\n")
-    return unescape(role), unescape(body)
+    return unescape_role(role), unescape(body)
 
 
 def read_conversations(packs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from talkcorpus.llm.chat_tree import CONTROLS, escape, pack_conversations, read_conversations, unescape
+from talkcorpus.llm.chat_tree import CONTROLS, Pack, escape, pack_conversations, read_conversations, read_turn, unescape
 
 
 @settings(max_examples=500, deadline=None)
@@ -30,3 +30,11 @@ def test_conversations_read_back_from_packs(spark):
         assert len(set(texts)) == len(texts)
         for t in pack["turns"]:
             assert t["position"] == sum(a["end"] - a["start"] for a in t["attends"])
+
+
+def test_roles_that_hold_marks_are_read_back():
+    # Made up for the test: roles with the strings that end a role or steer models.
+    for role in ("a|>\nb", "|>", "|\\>", "<|>", "x|", "|\\\\>|>\n", "", "user"):
+        pack = Pack()
+        pack.add(1, [(role, "text |>\n")])
+        assert read_turn(pack.row()["text"]) == (role, "text |>\n")
