@@ -2,8 +2,8 @@
 
 The training texts are cut into shards of some megabytes.  Each shard gets a
 suffix array over its words, in which every passage of the benchmark is found
-by binary search, wherever it stands.  Matches that follow each other are joined to
-the longest verbatim match, with its place in the document and in the item.
+by binary search, wherever it stands, and from there the longest verbatim match with
+the item, with its place in the document and in the item.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import ALNUM, FOLDED, U64, ranges, word_spans
+from .arrays import ALNUM, BASE, FOLDED, U64, Spans, ranges, word_spans
 from .tables import free_name, in_blocks, with_columns
 
 #: Bytes of benchmark text that executors hold at a time.
@@ -28,28 +28,67 @@ MATCHES = "array<struct<doc_word: int, n_words: int, item_word: int, item_id: st
 
 
 class Passages(NamedTuple):
-    """The windows of some benchmark items: their word hashes (one row for each,
-    0 after the end), word counts, places and items."""
+    """The windows of some benchmark items.  Each distinct window stands once in
+    ``words`` (word hashes, 0 after the end) with its word count in ``sizes``.
+    Window w is found in the groups ``groups[w]`` to ``groups[w + 1]``, one for each
+    item that has it, and group g holds the ``copies[g]`` to ``copies[g + 1]`` of
+    ``places``: where the item has the window, in the order of what follows it.
+    Places count in ``flat``, all items' words with a 0 after each item."""
 
     words: np.ndarray
     sizes: np.ndarray
-    begins: np.ndarray
+    groups: np.ndarray
     items: np.ndarray
+    copies: np.ndarray
+    places: np.ndarray
+    flat: np.ndarray
+    begins: np.ndarray
     ids: list[str | None]
 
 
+def with_gaps(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts with a 0 after each text, so that no passage
+    reaches over two; and where each text begins."""
+    texts = len(spans.first) - 1
+    begins = spans.first + np.arange(texts + 1)
+    flat = np.zeros(len(spans.starts) + texts, U64)
+    flat[ranges(begins[:-1], np.diff(spans.first))] = spans.hashes(FOLDED) | U64(1)
+    return flat, begins
+
+
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before, and the end of the table."""
+    new = np.ones(len(keys[0]) + 1, bool)
+    new[1:-1] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(new) if len(keys[0]) else np.zeros(1, np.int64)
+
+
 def passages(ids: list[str | None], texts: list[str | None], size: int) -> Passages:
     """All runs of ``size`` words of each item; an item with fewer words is one."""
-    spans = word_spans(pa.array(texts, pa.string()), ALNUM)
-    hashes = np.concatenate([spans.hashes(FOLDED) | U64(1), np.zeros(size, U64)])
-    totals = np.diff(spans.first)
+    flat, begins = with_gaps(word_spans(pa.array(texts, pa.string()), ALNUM))
+    totals = np.diff(begins) - 1
     counts = np.where(totals > 0, np.maximum(totals - size + 1, 1), 0)
-    begins = ranges(np.zeros(len(counts), np.int64), counts)
-    items = np.repeat(np.arange(len(counts)), counts)
+    places, items = ranges(begins[:-1], counts), np.repeat(np.arange(len(counts)), counts)
     sizes = np.minimum(totals, size)[items]
-    words = hashes[(spans.first[:-1][items] + begins)[:, None] + np.arange(size)]
-    words[np.arange(size) >= sizes[:, None]] = 0
-    return Passages(words, sizes, begins, items, ids)
+    rank = np.zeros(len(flat), np.int64)
+    if len(places):
+        rank[suffix_array(flat, int(totals.max()) + 1)] = np.arange(len(flat))
+    order = np.argsort(rank[places])
+    places, items, sizes = places[order], items[order], sizes[order]
+    # Equal windows follow each other now; number them, and put each item's copies together.
+    padded, differs = np.concatenate([flat, np.zeros(size, U64)]), np.zeros(len(places), bool)
+    for k in range(size):
+        word = np.where(k < sizes, padded[places + k], 0)
+        differs[1:] |= word[1:] != word[:-1]
+    window = np.cumsum(differs)
+    order = np.lexsort([np.arange(len(places)), items, window])
+    places, items, sizes, window = places[order], items[order], sizes[order], window[order]
+    copies = changes(window, items)
+    groups = changes(window[copies[:-1]])
+    first = copies[groups[:-1]]
+    words = padded[places[first][:, None] + np.arange(size)]
+    words[np.arange(size) >= sizes[first][:, None]] = 0
+    return Passages(words, sizes[first], groups, items[copies[:-1]], copies, places, flat, begins, ids)
 
 
 def benchmark_blocks(benchmark: DataFrame, size: int, item_id: str, text: str) -> Iterator[Passages]:
@@ -107,35 +146,81 @@ def first_place(words: np.ndarray, suffixes: np.ndarray, sought: np.ndarray, siz
     return low
 
 
+class Common:
+    """How far the words at places of the documents and of the items agree, by
+    Rabin-Karp hashes of runs and binary search for the longest equal ones."""
+
+    def __init__(self, docs: np.ndarray, items: np.ndarray):
+        self.split, self.all = len(docs), np.concatenate([docs, items, np.zeros(1, U64)])
+        self.powers = np.full(len(self.all), BASE, U64)
+        self.powers[0] = 1
+        np.cumprod(self.powers, out=self.powers)
+        self.sums = np.concatenate([np.zeros(1, U64), np.cumsum(self.all * self.powers)])
+
+    def run(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (self.sums[starts + lengths] - self.sums[starts]) * self.powers[len(self.powers) - 1 - starts]
+
+    def length(self, doc: np.ndarray, item: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Equal words from ``doc`` and ``item`` on, ``most`` at the most."""
+        low, high, item = np.zeros(len(doc), np.int64), most.copy(), item + self.split
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = self.run(doc, middle) == self.run(item, middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
+    def before(self, item: np.ndarray, doc: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether the item's words sort before the document's, equal for ``length``."""
+        return self.all[item + self.split + length] < self.all[doc + length]
+
+
 def longest_matches(column: pa.Array, sought: Passages) -> tuple[np.ndarray, pa.Array]:
-    """Word counts of the texts, and for each its longest verbatim matches."""
+    """Word counts of the texts, and for each its longest verbatim matches.
+
+    For every place where a window of an item stands, the longest match with that
+    item is looked up among the item's copies of the window.  They are sorted by what follows, so
+    the best one is next to where the document's words would stand; memory and time
+    follow the places, however often a text or an item repeats itself."""
     spans = word_spans(column, ALNUM)
-    texts, counts = len(column), np.diff(spans.first)
-    width = sought.words.shape[1]
-    # A zero after each text keeps passages from reaching over two.
-    begins = spans.first[:-1] + np.arange(texts)
-    words = np.zeros(len(spans.starts) + texts + width, U64)
-    words[ranges(begins, counts)] = spans.hashes(FOLDED) | U64(1)
-    found = np.zeros((0, 5), np.int64)
+    texts, width = len(column), sought.words.shape[1]
+    flat, begins = with_gaps(spans)
+    place = group = np.zeros(0, np.int64)
     if len(sought.sizes) and len(spans.starts):
-        suffixes = suffix_array(words[:len(words) - width], width)
+        suffixes = suffix_array(flat, width)
+        words = np.concatenate([flat, np.zeros(width, U64)])
         low = first_place(words, suffixes, sought.words, sought.sizes, False)
         hits = np.flatnonzero((words[suffixes[np.minimum(low, len(suffixes) - 1)][:, None] + np.arange(width)] == sought.words).sum(1, where=np.arange(width) < sought.sizes[:, None]) == sought.sizes)
         many = first_place(words, suffixes, sought.words[hits], sought.sizes[hits], True) - low[hits]
         place, hit = suffixes[ranges(low[hits], many)], np.repeat(hits, many)
-        text = np.searchsorted(begins, place, side="right") - 1
-        found = np.stack([text, sought.items[hit], place - begins[text] - sought.begins[hit], place - begins[text], sought.sizes[hit]], 1)
-        found = found[np.lexsort(found.T[[3, 2, 1, 0]])]
-    # Windows of one item that follow each other in a document are one longer match.
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:, :3] != found[:-1, :3]).any(1) | (found[1:, 3] != found[:-1, 3] + 1)
-    last = np.append(np.flatnonzero(new)[1:], len(found)) - 1 if len(found) else np.zeros(0, np.int64)
-    head, tail = found[new], found[last]
+        shared = np.diff(sought.groups)[hit]
+        place, group = np.repeat(place, shared), ranges(sought.groups[hit], shared)
+    text, item = np.searchsorted(begins, place, side="right") - 1, sought.items[group]
+    length = found = np.zeros(0, np.int64)
+    if len(place):
+        common = Common(flat, sought.flat)
+        doc_end, item_end = begins[text + 1] - 1, sought.begins[item + 1] - 1
+        agree = lambda rows, at: common.length(place[rows], at, np.minimum(doc_end[rows] - place[rows], item_end[rows] - at))
+        first, last = sought.copies[group], sought.copies[group + 1] - 1
+        low, high = first.copy(), last + 1
+        while len(open_ := np.flatnonzero((low < high) & (first < last))):
+            middle = (low[open_] + high[open_]) // 2
+            at = sought.places[middle]
+            less = common.before(at, place[open_], agree(open_, at))
+            low[open_], high[open_] = np.where(less, middle + 1, low[open_]), np.where(less, high[open_], middle)
+        every = np.arange(len(place))
+        left, right = sought.places[np.maximum(low - 1, first)], sought.places[np.minimum(low, last)]
+        length, other = agree(every, left), agree(every, right)
+        found, length = np.where(other > length, right, left), np.maximum(length, other)
+    # A match that ends where the one before it ends is a part of that one.
+    order = np.lexsort([place, item, text])
+    text, item, end = text[order], item[order], (place + length)[order]
+    head = changes(text, item, end)[:-1]
+    rows, text, item = order[head], text[head], item[head]
     matches = pa.StructArray.from_arrays(
-        [pa.array(head[:, 3], pa.int32()), pa.array(tail[:, 3] + tail[:, 4] - head[:, 3], pa.int32()), pa.array(head[:, 3] - head[:, 2], pa.int32()),
-         pa.array([sought.ids[i] for i in head[:, 1]], pa.string())], ["doc_word", "n_words", "item_word", "item_id"])
-    ends = np.concatenate([[0], np.cumsum(np.bincount(head[:, 0], minlength=texts))]).astype(np.int32)
-    return counts, pa.ListArray.from_arrays(pa.array(ends), matches)
+        [pa.array(place[rows] - begins[text], pa.int32()), pa.array(length[rows], pa.int32()), pa.array(found[rows] - sought.begins[item], pa.int32()),
+         pa.array([sought.ids[i] for i in item], pa.string())], ["doc_word", "n_words", "item_word", "item_id"])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=texts))]).astype(np.int32)
+    return np.diff(spans.first), pa.ListArray.from_arrays(pa.array(ends), matches)
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13, share: float = 0.05,
@@ -144,8 +229,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13, share:
 
     Words are runs of letters and digits, A-Z in lower case.  A passage is
     ``size`` consecutive words of an item, or all words of a shorter one.  Adds
-    ``n_words``; ``matches``, the longest runs shared with an item, each with its place;
-    ``n_hit``, the words inside any of them; and ``contaminated``: whether these
+    ``n_words``; ``matches``, the longest runs shared with an item, each with its place
+    and none inside another of the same item; ``n_hit``, the words inside any of them; and ``contaminated``: whether these
     are at least the ``share`` of all words.  Null and empty texts, of documents or
     items, have no words.
     """

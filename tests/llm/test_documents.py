@@ -7,6 +7,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,42 @@ def test_benchmark_passages_are_found(spark, monkeypatch, block):
         assert got[i]["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
+def longest_runs(own: list[str], item: list[str], size: int) -> list[tuple[int, int]]:
+    """(place, words) of the longest runs of ``own`` in ``item``, none inside another."""
+    runs, last = [], None
+    for p in range(len(own)):
+        agree = [next((k for k, (x, y) in enumerate(zip(own[p:] + [None], item[b:] + [""])) if x != y), 0) for b in range(len(item))]
+        end = p + max(agree, default=0)
+        if end - p >= min(size, len(item)) > 0 and end != last:
+            runs.append((p, end - p))
+        last = end
+    return runs
+
+
+def test_matches_with_repetitive_items_are_the_longest():
+    for seed in range(200):
+        r = random.Random(seed)
+        size, letters = r.randint(1, 5), "ab" if seed % 2 else "abcd"
+        texts, items = ([[r.choice(letters) for _ in range(r.choice(lengths))] for _ in range(4)] for lengths in ([0, 3, 30], [0, 2, 12, 20]))
+        sought = decontamination.passages(list("0123"), [" ".join(x) for x in items], size)
+        found = decontamination.longest_matches(pa.array([" ".join(x) for x in texts]), sought)[1].to_pylist()
+        for own, matches in zip(texts, found):
+            for i, item in enumerate(items):
+                here = [m for m in matches if m["item_id"] == str(i)]
+                assert [(m["doc_word"], m["n_words"]) for m in here] == longest_runs(own, item, size)
+                assert all(own[m["doc_word"]:][:m["n_words"]] == item[m["item_word"]:][:m["n_words"]] for m in here)
+
+
+def test_a_text_of_one_repeated_word_is_matched_once_for_each_place():
+    """Like a table full of zeros: 100,000 equal words against an item of 500."""
+    sought = decontamination.passages(["zeros"], ["0 " * 500], 13)
+    tracemalloc.start()
+    words, matches = decontamination.longest_matches(pa.array(["0 " * 100_000]), sought)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words[0] == 100_000 and len(matches[0]) == 99_501 and peak < 200e6
+
+
 def likeness(a: str, b: str) -> float:
     x, y = (collections.Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) for w in (t.split() for t in (a, b)))
     return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in x.keys() | y.keys()) for i in x.keys() & y.keys())
