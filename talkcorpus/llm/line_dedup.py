@@ -9,20 +9,21 @@ look their lines up in those arrays; no line is joined.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+import secrets
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .arrays import FOLDED, NOT_SPACE, U64, Spans, line_spans, mix, span_hashes, word_spans
-from .tables import in_blocks, rows_from, stored, with_columns
+from .tables import free_name, rows_from, stored, with_columns
 
 #: Keys in one shard, on average.
 SHARD_KEYS = 1 << 16
-#: Bytes of the index that executors hold at a time.
-BLOCK_BYTES = 64 << 20
+#: The largest index that is sent to every executor whole, and what a key takes in it.
+INDEX_BYTES, KEY_BYTES = 64 << 20, 12
 
 
 def line_keys(column: pa.Array) -> tuple[Spans, np.ndarray]:
@@ -123,17 +124,61 @@ def index_lines(counts: DataFrame) -> DataFrame:
             .groupBy("shard").applyInArrow(build, "shard long, shards long, index binary"))
 
 
-def index_blocks(index: DataFrame) -> Iterator[tuple[int, dict[int, bytes]]]:
-    """The shards in blocks of bounded size; one empty block if there are none."""
-    block, size, shards, sent = {}, 0, 1, False
-    for row in index.toLocalIterator():
-        if block and size + len(row["index"]) > BLOCK_BYTES:
-            yield shards, block
-            block, size, sent = {}, 0, True
-        block[row["shard"]], shards = bytes(row["index"]), row["shards"]
-        size += len(row["index"])
-    if block or not sent:
-        yield shards, block
+class Index:
+    """The shards of an index, unpacked when they are first asked for."""
+
+    def __init__(self, shards: int, packed: dict[int, bytes]):
+        self.shards, self.packed, self.open = shards, packed, {}
+
+    def documents(self, keys: np.ndarray) -> np.ndarray:
+        """In how many documents each key was found; 0 if it is not indexed."""
+        shard, found = ((keys >> U64(20)) % U64(self.shards)).astype(np.int64), np.zeros(len(keys), np.int64)
+        for s in np.intersect1d(shard, list(self.packed)):
+            if s not in self.open:
+                self.open[s] = PerfectHash.unpacked(self.packed[s])
+            here = np.flatnonzero(shard == s)
+            found[here] = self.open[s].documents(keys[here])
+        return found
+
+
+def without_lines(column: pa.Array, index: Index | PerfectHash, min_documents: int) -> list[pa.Array]:
+    """The texts without the lines that the index has in so many documents,
+    their line counts before, and how many lines went."""
+    lines, keys = line_keys(column)
+    gone = (index.documents(keys) >= min_documents) & (keys > 0)
+    dropped, texts = np.add.reduceat(gone, lines.first[:-1], dtype=np.int64), column.to_pylist()
+    for t in np.flatnonzero(dropped):
+        stays = ~gone[lines.first[t]:lines.first[t + 1]]
+        texts[t] = "\n".join([x for x, s in zip(texts[t].split("\n"), stays) if s])
+    return [pa.array(texts, pa.string()), pa.array(np.diff(lines.first)), pa.array(dropped)]
+
+
+def drop_by_parts(docs: DataFrame, common: DataFrame, min_documents: int, text: str, added: str) -> DataFrame:
+    """The way for an index that is too large to send to every executor: the
+    documents are dealt into parts of some megabytes, and each part gets an index of
+    its own lines only.  Documents are written once and shuffled once, whatever the size of
+    the index; lines move as hashes."""
+    part = free_name(docs.columns, "part")
+    # Parts get their numbers by chance; they are written out before anything relies on them.
+    dealt = stored(with_columns(docs, f"`{part}` long", lambda piece: [pa.array([secrets.randbits(63)] * piece.num_rows, pa.int64())], text), "lines")
+
+    def keys_of(piece: pa.RecordBatch) -> list[pa.Array]:
+        lines, keys = line_keys(piece.column(0))
+        pairs = np.unique(np.stack([piece.column(1).to_numpy()[lines.owner()], keys.view(np.int64)]), axis=1)
+        return [pa.array(pairs[0]), pa.array(pairs[1])]
+
+    wanted = rows_from(dealt.select(text, part), f"`{part}` long, key long", keys_of, text).join(common, "key")
+    schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL(added).fields])
+    names, at = docs.columns, docs.columns.index(text)
+
+    def probe(rows: pa.Table, found: pa.Table) -> pa.Table:
+        keys, first = np.unique(found["key"].to_numpy().view(U64), return_index=True)
+        index = PerfectHash.build(keys, found["documents"].to_numpy()[first])
+        columns = [rows[c] for c in names]
+        columns[at], n_lines, dropped = without_lines(pa.concat_arrays(columns[at].chunks), index, min_documents)
+        return pa.table([*columns, n_lines, dropped], schema.names)
+
+    return dealt.groupBy(part).cogroup(wanted.groupBy(part)).applyInArrow(probe, schema)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "text") -> DataFrame:
@@ -145,38 +190,19 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     ``n_lines`` (before) and ``n_dropped``.  A null text without dropped lines
     stays null and counts as one empty line.
     """
-    spark = docs.sparkSession
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")])
     common = stored(count_lines(docs, text).filter(F.col("documents") >= min_documents), "common-lines")
-    at = docs.columns.index(text)
-    kind = docs.schema[text].dataType.simpleString()
-
-    def probe(rows: DataFrame, block: tuple[int, dict[int, bytes]]) -> DataFrame:
-        shards, packed = block
-        sent, index = spark.sparkContext.broadcast(packed), {}
-        again = "n_dropped" in rows.columns and rows is not docs
-        place, before = rows.columns.index(text), rows.columns.index("n_dropped") if again else 0
-        total = rows.columns.index("n_lines") if again else 0
-
-        def compute(piece: pa.RecordBatch) -> list[pa.Array]:
-            if not index:
-                index.update({s: PerfectHash.unpacked(x) for s, x in sent.value.items()} or {-1: None})
-            lines, keys = line_keys(piece.column(place))
-            shard = ((keys >> U64(20)) % U64(shards)).astype(np.int64)
-            gone = np.zeros(len(keys), bool)
-            for s in np.intersect1d(shard, list(index)):
-                here = np.flatnonzero(shard == s)
-                gone[here] = (index[s].documents(keys[here]) >= min_documents) & (keys[here] > 0)
-            dropped = np.add.reduceat(gone, lines.first[:-1], dtype=np.int64)
-            texts = piece.column(place).to_pylist()
-            for t in np.flatnonzero(dropped):
-                stays = ~gone[lines.first[t]:lines.first[t + 1]]
-                texts[t] = "\n".join([x for x, s in zip(texts[t].split("\n"), stays) if s])
-            n_lines = piece.column(total) if again else pa.array(np.diff(lines.first))
-            dropped = dropped + piece.column(before).to_numpy() if again else dropped
-            return [pa.array(texts, pa.string()), n_lines, pa.array(dropped)]
-
-        return with_columns(rows, f"`{text}` {kind}, n_lines long, n_dropped long", compute, text)
-
-    out = in_blocks(docs, index_blocks(index_lines(common)), probe, "lines")
-    others = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-    return out.select(*[F.col(f"`{c}`") for c in others], "n_lines", "n_dropped")
+    added = "n_lines long, n_dropped long"
+    if common.count() * KEY_BYTES > INDEX_BYTES:
+        return drop_by_parts(docs, common, min_documents, text, added)
+    shards = index_lines(common).collect()
+    sent = docs.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["index"]) for r in shards})
+    total, at, opened = shards[0]["shards"] if shards else 1, docs.columns.index(text), []
+
+    def compute(piece: pa.RecordBatch) -> list[pa.Array]:
+        if not opened:
+            opened.append(Index(total, sent.value))
+        return without_lines(piece.column(at), opened[0], min_documents)
+
+    out = with_columns(docs, f"`{text}` {docs.schema[text].dataType.simpleString()}, {added}", compute, text)
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns], "n_lines", "n_dropped")

@@ -53,9 +53,9 @@ def test_repeated_passages_go_from_later_documents(spark):
         assert got[i]["id"] == "x"
 
 
-@pytest.mark.parametrize("block", [64 << 20, 1])
-def test_common_lines_go_everywhere(spark, monkeypatch, block):
-    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", block)
+@pytest.mark.parametrize("most", [64 << 20, 1])
+def test_common_lines_go_everywhere(spark, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "INDEX_BYTES", most)
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
     lines = ["Share this", " share THIS\t", "Log in", "", "news É", "tail"]
     texts = ["\n".join(random.Random(i).sample(lines, 4) + [f"own {i}"]) for i in range(30)] + [None, "", "Share this", "\n"]
