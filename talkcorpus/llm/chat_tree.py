@@ -4,7 +4,8 @@ Conversations that begin with the same turns form a prefix tree.  A pack holds t
 turns of a part of that tree depth first, each turn once.  For every turn it tells
 the position of its first character, as if only its own conversation stood there, and
 which intervals of the pack it may attend to: its ancestors.  So one pass over a
-pack trains all its conversations.
+pack trains all its conversations.  ``tokenize_packs`` gives the same as subword ids
+and token positions, which a trainer takes as they are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .byte_pairs import Encoder, Vocabulary
+
 #: Strings that steer chat models; a backslash after the first letter disarms them.
 CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _ARMED = re.compile("|".join(re.escape(c[0]) + r"\\*" + re.escape(c[1:]) for c in CONTROLS))
@@ -29,7 +32,8 @@ INTERVAL = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 TURN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("position", pa.int32()), ("attends", pa.list_(INTERVAL)), ("loss", INTERVAL)])
 PACK = pa.schema([("text", pa.string()), ("turns", pa.list_(TURN)), ("conversations", pa.list_(pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int32())])))])
 _SPAN = "struct<start: int, end: int>"
-PACK_DDL = f"text string, turns array<struct<start: int, end: int, position: int, attends: array<{_SPAN}>, loss: {_SPAN}>>, conversations array<struct<conv_id: long, last_turn: int>>"
+TURNS_DDL = f"array<struct<start: int, end: int, position: int, attends: array<{_SPAN}>, loss: {_SPAN}>>"
+PACK_DDL = f"text string, turns {TURNS_DDL}, conversations array<struct<conv_id: long, last_turn: int>>"
 
 
 def escape(text: str) -> str:
@@ -107,6 +111,53 @@ def pack_conversations(rows: DataFrame, pack_chars: int = PACK_CHARS) -> DataFra
     return ordered.mapInArrow(run, PACK_DDL)
 
 
+def turn_parts(text: str, turn: dict) -> tuple[int, int, int]:
+    """Where a turn's opening, its text and its closing mark begin in the pack."""
+    return turn["start"], text.index("|>\n", turn["start"]) + 3, turn["end"] - len(END)
+
+
+def in_tokens(text: str, turns: list[dict], encoder: Encoder) -> tuple[list[int], list[dict]]:
+    """A pack's subword ids, and its turns with token offsets in place of characters.
+
+    Opening, text and closing mark of a turn are encoded each by itself, so no token
+    reaches over the edge of a turn or of a loss span, and a turn has the same ids
+    in whatever conversation it stands.
+    """
+    cuts = [at for t in turns for at in turn_parts(text, t)] + [len(text)]
+    ids, sizes = encoder.encode(pa.array([text[a:b] for a, b in zip(cuts, cuts[1:])], pa.string()))
+    # An empty text begins and ends at one character, but also at one token.
+    token = dict(zip(cuts, [0, *sizes.cumsum().tolist()]))
+
+    def span(s: dict | None) -> dict | None:
+        return s and {"start": token[s["start"]], "end": token[s["end"]]}
+
+    out = []
+    for t in turns:
+        attends = [span(a) for a in t["attends"]]
+        out.append({**span(t), "position": sum(a["end"] - a["start"] for a in attends), "attends": attends, "loss": span(t["loss"])})
+    return ids.tolist(), out
+
+
+def tokenize_packs(packs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add to each pack its subword ids (``ids``) and its turns in token offsets
+    (``token_turns``, like ``turns``): position ids, attention intervals and loss spans
+    for training.  Each shared turn is encoded once."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        content = f.read()
+    names = ["text", "turns", "conversations", "ids", "token_turns"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or Encoder(Vocabulary(content))
+            for i in range(batch.num_rows):
+                ids, turns = in_tokens(batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), encoder)
+                added = [pa.array([ids], pa.list_(pa.int32())), pa.array([turns], pa.list_(TURN))]
+                yield pa.RecordBatch.from_arrays([c.slice(i, 1) for c in batch.columns] + added, names)
+
+    return packs.select(*names[:3]).mapInArrow(run, f"{PACK_DDL}, ids array<int>, token_turns {TURNS_DDL}")
+
+
 def read_turn(text: str) -> tuple[str, str]:
     """Role and text of one formatted turn."""
     role, _, body = text[2:-len(END)].partition("|>\n")
@@ -115,22 +166,27 @@ def read_turn(text: str) -> tuple[str, str]:
 
 def read_conversations(packs: DataFrame) -> DataFrame:
     """What packs say about each conversation: (conv_id, turns, loss_text,
-    formatted_chars), read from the packed text along its attention intervals."""
-    schema = T.StructType.fromDDL("conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")
-    arrow = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("loss_text", pa.string()), ("formatted_chars", pa.int64())])
+    formatted_chars, n_tokens), read from the packed text along its attention intervals.
+    ``n_tokens`` is null for packs without token positions."""
+    if "token_turns" not in packs.columns:
+        packs = packs.withColumn("token_turns", F.lit(None).cast(TURNS_DDL))
+    schema = T.StructType.fromDDL("conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long, n_tokens long")
+    arrow = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))), ("loss_text", pa.string()), ("formatted_chars", pa.int64()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, turns, conversations = (batch.column(c)[i].as_py() for c in range(3))
+                text, turns, conversations, tokens = (batch.column(c)[i].as_py() for c in range(4))
                 loss = {t["start"]: unescape(text[t["loss"]["start"]:t["loss"]["end"]]) for t in turns if t["loss"]}
                 out = []
                 for c in conversations:
                     last = turns[c["last_turn"]]
                     spans = [*last["attends"], last]
+                    end = tokens and tokens[c["last_turn"]]
                     said = [read_turn(text[s["start"]:s["end"]]) for s in spans]
                     out.append({"conv_id": c["conv_id"], "turns": [{"role": r, "text": t} for r, t in said],
-                                "loss_text": "".join(loss.get(s["start"], "") for s in spans), "formatted_chars": sum(s["end"] - s["start"] for s in spans)})
+                                "loss_text": "".join(loss.get(s["start"], "") for s in spans), "formatted_chars": sum(s["end"] - s["start"] for s in spans),
+                                "n_tokens": end and end["position"] + end["end"] - end["start"]})
                 yield pa.RecordBatch.from_pylist(out, arrow)
 
-    return packs.select("text", "turns", "conversations").mapInArrow(run, schema)
+    return packs.select("text", "turns", "conversations", "token_turns").mapInArrow(run, schema)

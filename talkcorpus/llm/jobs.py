@@ -112,11 +112,11 @@ def compared_versions(versions: DataFrame) -> DataFrame:
 
 
 def packed_conversations(rows: DataFrame) -> DataFrame:
-    """Conversations packed as prefix trees, and each one read back from its pack."""
-    out = chat_tree.read_conversations(chat_tree.pack_conversations(rows))
+    """Conversations packed as prefix trees with token positions, and each one read back from its pack."""
+    out = chat_tree.read_conversations(chat_tree.tokenize_packs(chat_tree.pack_conversations(rows), tokenizer_path()))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return out.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(said).alias("turns_sha256"),
-                      F.length("loss_text").cast("long").alias("loss_chars"), digest(F.col("loss_text")).alias("loss_sha256"), "formatted_chars")
+                      F.length("loss_text").cast("long").alias("loss_chars"), digest(F.col("loss_text")).alias("loss_sha256"), "formatted_chars", "n_tokens")
 
 
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
