@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.editdist import char_edit_distance, token_edit_distance
 from ..functions.numbers import ratio_half_up
-from ..functions.text import (has_digit, strip_or_null, has_proper_noun, is_noise, normalize_transcript,
+from ..functions.text import (has_digit, has_proper_noun, is_noise, normalize_transcript, py_strip,
                               split_spaces, strip_or_null)
 
 ATTACHED_COLUMNS = ["model", "split", "segment_id", "talk_id", "start_time", "end_time",
@@ -161,3 +161,24 @@ def word_confusions(scored: DataFrame) -> DataFrame:
     from ..functions.alignment import word_differences
     pairs = scored.select("model", F.explode(word_differences("ref_norm", "hyp_norm")).alias("d"))
     return pairs.groupBy("model", "d.ref_word", "d.hyp_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def consensus_transcripts(latest: DataFrame) -> DataFrame:
+    """Per segment the transcript that is nearest to those of all other models.
+
+    ``distance`` sums its word edits to the others, on normalised words; ties go to the
+    first model name.  ``decoded_at`` is the newest of the transcripts compared.  A
+    segment has one transcript a model, so each segment is compared within its row."""
+    words = split_spaces(normalize_transcript("hypothesis"))
+    said = F.struct("model", "talk_id", "hypothesis", words.alias("words"))
+    g = (latest.filter(F.col("hypothesis").isNotNull()).groupBy("segment_id")
+         .agg(F.collect_list(said).alias("said"), F.max("decoded_at").alias("decoded_at")))
+
+    def total(x):
+        return F.aggregate("said", F.lit(0).cast("long"), lambda n, y: n + token_edit_distance(x["words"], y["words"]))
+
+    ranked = F.transform("said", lambda x: F.struct(total(x).alias("distance"), x["model"].alias("model"),
+                                                    x["hypothesis"].alias("hypothesis"), x["talk_id"].alias("talk_id")))
+    return (g.select("segment_id", "decoded_at", F.size("said").alias("candidates"), F.array_min(ranked).alias("best"))
+            .select("segment_id", "candidates", "best.model", py_strip("best.hypothesis").alias("text_pred"),
+                    "best.distance", "best.talk_id", "decoded_at"))

@@ -44,11 +44,12 @@ def number_in_blocks(df: DataFrame, group: Sequence[str], order: Sequence, block
 
 
 def number_by_range(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                    out: str = "rank") -> DataFrame:
+                    out: str = "rank", size: str | None = None) -> DataFrame:
     """0-based rank within ``group`` by ``order`` for keys with no numeric
     block (strings, hashes): rows are range-partitioned on (group, order) so
     that each partition holds a contiguous run of the order, numbered locally
     and shifted by the row counts of the earlier partitions of the group.
+    With ``size``, a column of whole numbers, the rank is the size of all rows before, not their number.
 
     The ranged rows are written to the checkpoint folder first: both the rows
     and their counts then see the same partition numbers, whatever Spark
@@ -57,8 +58,9 @@ def number_by_range(df: DataFrame, group: Sequence[str], order: Sequence[str],
     checkpoint_root(df.sparkSession)
     base = df.repartitionByRange(*group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *group).orderBy(*order)
-    d = base.withColumn("_local", F.row_number().over(local) - 1)
-    counts = base.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
+    d = base.withColumn("_local", F.coalesce(F.sum(size).over(earlier), F.lit(0)) if size else F.row_number().over(local) - 1)
+    counts = base.groupBy(*group, "_pid").agg((F.sum(size) if size else F.count(F.lit(1))).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (d.join(offsets, [*group, "_pid"])

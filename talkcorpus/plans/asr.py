@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import asr_eval as ae
 from ..operators import latest as lt
+from ..operators import phrases as ph
 from ..sources.tables import Corpus
 from . import index as pix
 
@@ -85,6 +86,32 @@ def word_confusions(spark: SparkSession, folder: str) -> DataFrame:
     return ae.word_confusions(scored(spark, folder))
 
 
+def consensus_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment the transcript on which the recognisers agree best, and how far apart they are."""
+    return ae.consensus_transcripts(latest_hypotheses(spark, folder)).select(
+        "segment_id", "candidates", "model", "text_pred", "distance")
+
+
+def consensus_job(spark: SparkSession, folder: str, store: str, model: str = "consensus") -> DataFrame:
+    """Add the combined transcripts to the stored results table as those of a further
+    ``model``, and return the table's current rows.  Earlier combined transcripts take no
+    part in the comparison, so a rerun gives the same."""
+    others = latest_hypotheses(spark, folder).filter(F.col("model") != model)
+    combined = ae.consensus_transcripts(others).select(
+        "segment_id", F.lit(model).alias("model"), "talk_id", F.col("text_pred").alias("hypothesis"), "decoded_at")
+    return upsert_results_job(spark, store, combined, model)
+
+
+def spoken_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The running words of every talk, with the segments they stand in."""
+    return ph.spoken_words(pix.asr_index(spark, folder))
+
+
+def find_phrases(spark: SparkSession, folder: str, phrases: DataFrame) -> DataFrame:
+    """Where in the talks each of the ``phrases`` (phrase) is spoken, for a viewer to jump to."""
+    return ph.find_phrases(spoken_words(spark, folder), phrases)
+
+
 def wer_by_talk(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus WER per model and talk."""
     return ae.wer_by_talk(scored(spark, folder))
