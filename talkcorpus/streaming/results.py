@@ -25,11 +25,12 @@ KEYS = ["segment_id", "model"]
 
 def hypothesis_stream(spark: SparkSession, folder: str, name: str = "asr_hypotheses",
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Recogniser rows of ``<folder>/<name>*`` as a file stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.ASR_HYPOTHESES).option("pathGlobFilter", f"{name}*")
+    """Recogniser rows of ``<folder>/<name>*`` as a file stream with the declared schema;
+    each match may be a file or a folder of part files."""
+    reader = spark.readStream.schema(schemas.ASR_HYPOTHESES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*")
 
 
 def append_results(rows: DataFrame, store: str, batch: str) -> None:

@@ -4,6 +4,8 @@ best-epoch choice and the rollup total."""
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,18 @@ def test_streaming_restart_counts_nothing_twice(spark, sf0001, tmp_path):
     latest = streaming.streaming_latest_hypotheses(spark, sf0001, str(tmp_path / "latest"), str(tmp_path / "ck2"))
     assert latest.count() == latest.select("segment_id", "model").distinct().count()
     assert latest.count() == asr.latest_hypotheses(spark, sf0001).count()
+
+
+def folder_of_parts(spark, folder, out):
+    """A copy of a corpus folder whose recogniser rows lie in several part files."""
+    out.mkdir()
+    for name in ("segment_lines", "text_lines"):
+        shutil.copyfile(f"{folder}/{name}.parquet", out / f"{name}.parquet")
+    spark.read.parquet(f"{folder}/asr_hypotheses.parquet").repartition(3).write.parquet(f"{out}/asr_hypotheses.parquet")
+    return str(out)
+
+
+def test_streaming_wer_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    parts = folder_of_parts(spark, sf0001, tmp_path / "corpus")
+    assert sorted(map(tuple, streaming.streaming_asr_wer(spark, parts).collect())) == \
+        sorted((r["model"], r["segments"], pytest.approx(r["wer"])) for r in asr.wer_by_model(spark, sf0001).collect())
