@@ -97,3 +97,9 @@ def test_streaming_wer_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     parts = folder_of_parts(spark, sf0001, tmp_path / "corpus")
     assert sorted(map(tuple, streaming.streaming_asr_wer(spark, parts).collect())) == \
         sorted((r["model"], r["segments"], pytest.approx(r["wer"])) for r in asr.wer_by_model(spark, sf0001).collect())
+
+
+def test_streaming_results_read_a_table_of_part_files(spark, sf0001, tmp_path):
+    parts = folder_of_parts(spark, sf0001, tmp_path / "corpus")
+    assert sorted(map(str, streaming.streaming_latest_hypotheses(spark, parts).collect())) == \
+        sorted(map(str, asr.latest_hypotheses(spark, sf0001).collect()))
