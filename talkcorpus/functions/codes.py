@@ -1,0 +1,54 @@
+"""Texts and word lists of an Arrow batch as arrays of numbers, for functions that
+work on all rows of a batch at once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: How many code points or words such a function takes at once, unless one row has more.
+PIECE = 1_000_000
+
+
+def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All code points of the texts in order, and how many each text has; null has none."""
+    texts = pc.fill_null(texts, "")
+    lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64), lengths
+
+
+def words(*lists: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each array of word lists: all words in order as numbers, equal ones alike in all
+    of them, and how many each list has.  Empty words don't count; null has none."""
+    flat = pa.concat_arrays([x.flatten() for x in lists])
+    full = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
+    numbers = flat.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    out, begin = [], 0
+    for x in lists:
+        lengths = pc.fill_null(pc.list_value_length(x), 0).to_numpy(zero_copy_only=False)
+        here = slice(begin, begin := begin + int(lengths.sum()))
+        row = np.repeat(np.arange(len(lengths)), lengths)[full[here]]
+        out.append((numbers[here][full[here]], np.bincount(row, minlength=len(lengths))))
+    return out
+
+
+def pieces(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> Iterator[slice]:
+    """Runs of rows that have about ``size`` items together, by their lengths on both sides."""
+    ends = np.cumsum(a + b)
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield slice(begin, end)
+        begin = end
+
+
+def by_piece(compute, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """``compute(items of a, lengths, items of b, lengths)`` for one run of rows after the other."""
+    (x, nx), (y, ny) = a, b
+    at, bt = np.concatenate([[0], np.cumsum(nx)]), np.concatenate([[0], np.cumsum(ny)])
+    out = [compute(x[at[s.start]:at[s.stop]], nx[s], y[bt[s.start]:bt[s.stop]], ny[s]) for s in pieces(nx, ny)]
+    return np.concatenate(out) if out else compute(x, nx, y, ny)

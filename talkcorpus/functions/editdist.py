@@ -1,6 +1,10 @@
-"""Edit distances as pure Catalyst expressions.
+"""Edit distances: for whole columns as Arrow functions, and as a pure Catalyst expression.
 
-Word-level Levenshtein is computed by the built-in character ``levenshtein``:
+``edit_counts`` scores all rows of a batch at once.  Myers' bit vectors hold a column of
+each row's cost table in a few machine words, so a step of numpy takes one character of
+every row.
+
+``token_edit_distance`` also works inside higher-order functions.  There, word-level Levenshtein is computed by the built-in character ``levenshtein``:
 the distinct words of one row are numbered, each word is replaced by one code
 point (its number, shifted past the control range and around the surrogate
 block) and the two code-point strings are compared.  The encoding goes through
@@ -11,9 +15,14 @@ giving a wrong count.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from .codes import by_piece, characters, words
 from .text import col_of, let
 
 _BASE = 0x100          # first code point used for word numbers
@@ -44,3 +53,101 @@ def token_edit_distance(a, b) -> Column:
 def char_edit_distance(a, b) -> Column:
     """Levenshtein distance over code points."""
     return F.levenshtein(col_of(a), col_of(b))
+
+
+#: Rows are compared together if there are this many for each machine word of a bit vector,
+#: and else one by one: a step of numpy costs about as much as one of so many single rows.
+ROWS_TOGETHER = 12
+#: Rows compared at once: their bit vectors stay in the processor's cache.
+ROWS_AT_ONCE = 2048
+
+
+def long_distance(a: list, b: list) -> int:
+    """Levenshtein distance of two long lists; each column of the cost table is one large number."""
+    if not a or not b:
+        return max(len(a), len(b))
+    places: dict = {}
+    for i, x in enumerate(a):
+        places.setdefault(x, []).append(i)
+    masks = {}
+    for x, at in places.items():
+        bits = np.zeros(len(a), np.uint8)
+        bits[at] = 1
+        masks[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    last, full, up, down, cost = len(a) - 1, (1 << len(a)) - 1, (1 << len(a)) - 1, 0, len(a)
+    for y in b:
+        same = masks.get(y, 0)
+        level = (((same & up) + up) ^ up) | same
+        right, left = down | (full & ~(level | up)), up & level
+        cost += (right >> last & 1) - (left >> last & 1)
+        right, left = (right << 1 | 1) & full, left << 1 & full
+        up, down = left | (full & ~(same | down | right)), right & (same | down)
+    return cost
+
+
+def distances(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    """Levenshtein distance of each row's items in ``a`` and in ``b``; ``na`` and ``nb``
+    say how many of them each row has."""
+    out, sa, sb = np.maximum(na, nb), np.cumsum(na) - na, np.cumsum(nb) - nb
+    blocks = np.where((na > 0) & (nb > 0), -(-na // 64), 0)
+    for n in np.unique(blocks[blocks > 0]).tolist():
+        rows = np.flatnonzero(blocks == n)
+        if len(rows) < ROWS_TOGETHER * n:
+            for r in rows:
+                out[r] = long_distance(a[sa[r]:sa[r] + na[r]].tolist(), b[sb[r]:sb[r] + nb[r]].tolist())
+            continue
+        rows = rows[np.argsort(-nb[rows], kind="stable")]
+        for i in range(0, len(rows), ROWS_AT_ONCE):
+            some = rows[i:i + ROWS_AT_ONCE]
+            out[some] = _distances(a, sa[some], na[some], b, sb[some], nb[some], n)
+    return out
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in the row and place in the whole array of all items of some rows."""
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return row, place, starts[row] + place
+
+
+def _distances(a, sa, na, b, sb, nb, n: int) -> np.ndarray:
+    """The same for rows that have ``n`` machine words of items in ``a``, those with most items in ``b`` first."""
+    one, high = np.uint64(1), np.uint64(63)
+    (row, place, at), (row_b, _, at_b) = _spread(sa, na), _spread(sb, nb)
+    kinds = int(max(a[at].max(), b[at_b].max())) + 1
+    # For each row and item: the bits of the places where the row's first side has it; zeros at the end.
+    items, which = np.unique(row * kinds + a[at], return_inverse=True)
+    masks = np.zeros((n, len(items) + 1), np.uint64)
+    np.add.at(masks, (place // 64, which), one << (place % 64).astype(np.uint64))
+    wanted = row_b * kinds + b[at_b]
+    found = np.minimum(np.searchsorted(items, wanted), len(items) - 1)
+    found = np.where(items[found] == wanted, found, len(items))
+    begin = np.cumsum(nb) - nb
+    up, down = np.full((n, len(na)), ~np.uint64(0)), np.zeros((n, len(na)), np.uint64)
+    last, cost = ((na - 1) % 64).astype(np.uint64), na.copy()
+    live = np.searchsorted(-nb, -np.arange(int(nb[0])), side="left")
+    for j, m in enumerate(live.tolist()):
+        item = found[begin[:m] + j]
+        rise, fall = one, np.uint64(0)  # how the cost changes along the upper edge of a block
+        for k in range(n):
+            same, p, q = masks[k][item], up[k, :m], down[k, :m]
+            cross = same | q
+            same = same | fall
+            level = (((same & p) + p) ^ p) | same
+            right, left = q | ~(level | p), p & level
+            end = high if k < n - 1 else last[:m]
+            right_end, left_end = (right >> end) & one, (left >> end) & one
+            right, left = (right << one) | rise, (left << one) | fall
+            up[k, :m], down[k, :m] = left | ~(cross | right), right & cross
+            rise, fall = right_end, left_end
+        cost[:m] += rise.astype(np.int64) - fall.astype(np.int64)
+    return cost
+
+
+@F.arrow_udf(T.StructType().add("word_ed", T.LongType()).add("char_ed", T.LongType()))
+def edit_counts(ref: pa.Array, hyp: pa.Array) -> pa.Array:
+    """Word and character edits between two texts whose words are parted by single spaces;
+    null if one of them is."""
+    sides = words(pc.split_pattern(ref, " "), pc.split_pattern(hyp, " ")), (characters(ref), characters(hyp))
+    return pa.StructArray.from_arrays([pa.array(by_piece(distances, *x)) for x in sides], ["word_ed", "char_ed"],
+                                      mask=pc.or_(pc.is_null(ref), pc.is_null(hyp)))

@@ -2,8 +2,8 @@
 score word and character edits per segment and report corpus rates.
 
 Corpus rates are ratios of sums (micro averages), so every report is one
-ordinary aggregation with map-side combine; the per-segment scores are one
-projection of built-in expressions with no Python in the plan.
+ordinary aggregation with map-side combine; edits are counted for whole Arrow
+batches of segments at once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.editdist import char_edit_distance, token_edit_distance
+from ..functions.editdist import edit_counts, token_edit_distance
 from ..functions.numbers import ratio_half_up
 from ..functions.text import (has_digit, has_proper_noun, is_noise, normalize_transcript, py_strip,
                               split_spaces, strip_or_null)
@@ -46,13 +46,13 @@ def normalize_transcripts(attached: DataFrame) -> DataFrame:
 def score_segments(normalized: DataFrame) -> DataFrame:
     """Word and character edit counts and the segment WER (rows with an empty
     normalised reference are left out).  Keeps the input columns."""
-    ref_w, hyp_w = split_spaces("ref_norm"), split_spaces("hyp_norm")
     return (normalized.filter(F.col("ref_norm") != "")
-            .withColumn("n_words", F.size(ref_w).cast("long"))
-            .withColumn("word_ed", token_edit_distance(ref_w, hyp_w).cast("long"))
+            .withColumn("_e", edit_counts("ref_norm", "hyp_norm"))
+            .withColumn("n_words", F.size(split_spaces("ref_norm")).cast("long"))
+            .withColumn("word_ed", F.col("_e.word_ed"))
             .withColumn("n_chars", F.length("ref_norm").cast("long"))
-            .withColumn("char_ed", char_edit_distance("ref_norm", "hyp_norm").cast("long"))
-            .withColumn("wer", F.col("word_ed") / F.col("n_words")))
+            .withColumn("char_ed", F.col("_e.char_ed"))
+            .withColumn("wer", F.col("word_ed") / F.col("n_words")).drop("_e"))
 
 
 def corpus_rates(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -140,12 +140,11 @@ def evaluation_summary(attached: DataFrame) -> DataFrame:
                         F.when(both, normalize_transcript("text_fr")).alias("ref_norm"),
                         F.when(both, normalize_transcript("text_pred")).alias("hyp_norm"))
     ok = F.col("ref_norm").isNotNull() & (F.col("ref_norm") != "")
-    ref_w, hyp_w = split_spaces("ref_norm"), split_spaces("hyp_norm")
-    s = d.select("model", "_missing", ok.cast("long").alias("_ok"),
-                 F.when(ok, F.size(ref_w)).cast("long").alias("n_words"),
-                 F.when(ok, token_edit_distance(ref_w, hyp_w)).cast("long").alias("word_ed"),
-                 F.when(ok, F.length("ref_norm")).cast("long").alias("n_chars"),
-                 F.when(ok, char_edit_distance("ref_norm", "hyp_norm")).cast("long").alias("char_ed"))
+    d = d.select("model", "_missing", F.when(ok, F.col("ref_norm")).alias("ref_norm"), "hyp_norm").withColumn(
+        "_e", edit_counts("ref_norm", "hyp_norm"))
+    s = d.select("model", "_missing", F.col("ref_norm").isNotNull().cast("long").alias("_ok"),
+                 F.when(F.col("ref_norm").isNotNull(), F.size(split_spaces("ref_norm"))).cast("long").alias("n_words"), "_e.word_ed",
+                 F.length("ref_norm").cast("long").alias("n_chars"), "_e.char_ed")
     g = s.groupBy("model").agg(F.sum("_ok").alias("segments"), F.sum("_missing").alias("unscored"),
                                F.sum("n_words").alias("words"), F.sum("word_ed").alias("edits"),
                                F.sum("n_chars").alias("chars"), F.sum("char_ed").alias("char_edits"))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from talkcorpus.functions.editdist import char_edit_distance, token_edit_distance
+from talkcorpus.functions.editdist import char_edit_distance, edit_counts, token_edit_distance
 from talkcorpus.functions.text import (has_digit, has_proper_noun, is_noise, normalize_transcript,
                                        py_strip, split_spaces, tokenize_13a, word_count)
 from talkcorpus.functions.timestamps import srt_timestamp
@@ -101,3 +101,12 @@ def test_srt_timestamp_rounds_once_and_carries(spark):
     df = spark.createDataFrame([(1.9996,), (0.0,), (3661.5,), (59.9994,)], "s double")
     got = [r[0] for r in df.select(srt_timestamp("s")).collect()]
     assert got == ["00:00:02,000", "00:00:00,000", "01:01:01,500", "00:00:59,999"]
+
+
+def test_edit_counts_of_a_batch_equal_naive(spark):
+    r = random.Random(5)
+    texts = [tuple("".join(r.choices("aé b😀", k=r.choice([0, 1, 63, 64, 65, 130, 400]))) for _ in range(2)) for _ in range(150)]
+    df = spark.createDataFrame([*texts, (None, "a"), ("a", None)], "r string, h string").coalesce(1)
+    got = [row[0] for row in df.select(edit_counts("r", "h")).collect()]
+    assert [tuple(x) for x in got[:-2]] == [(naive_edit(a.split(), b.split()), naive_edit(a, b)) for a, b in texts]
+    assert got[-2:] == [None, None]
