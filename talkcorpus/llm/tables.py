@@ -11,24 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import scratch_path
+from ..session import BATCH_BYTES, BATCH_SETTING, light_batches, scratch_path
 
 #: Bytes of text that a numpy function gets at once, unless one text is longer.
 PIECE_BYTES = 2_000_000
 #: And the most texts, so that arrays with some values for each text stay small.
 PIECE_ROWS = 4_000
-#: How much Spark hands to Python at once.  Its own default is several times this, which
-#: every running task holds in the executor and in its worker.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
-
-
-def light_batches(df: DataFrame) -> DataFrame:
-    """The table, in a session that has a limit for batches: its own, or else
-    BATCH_BYTES."""
-    conf = df.sparkSession.conf
-    if conf.get(BATCH_SETTING, None) is None:
-        conf.set(BATCH_SETTING, BATCH_BYTES)
-    return df
 
 
 def pieces(batch: pa.RecordBatch, text: int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
