@@ -5,7 +5,7 @@ code points of '▁'+word, and the adjacent pair whose concatenation is the
 highest-scoring piece (leftmost on ties) is merged until none applies.  The
 per-word merge loop is a small Python helper inside an Arrow UDF, fed by a
 broadcast of the vocabulary (its size is the vocabulary size, a parameter,
-not the data); every repeated word is encoded once per task.  Decoding looks
+not the data); a task remembers the words it has encoded, up to a limit.  Decoding looks
 ids up in the same broadcast.
 """
 
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ids import BOS, EOS, PAD, UNK, truncate_ids, wrap_ids
+from ..session import light_batches
 
 WORD_MARK = "▁"
 UNK_TEXT = " ⁇ "
 MAX_VOCAB_BROADCAST = 1 << 20
+#: How many words of a language a task remembers with their ids.
+MAX_REMEMBERED = 100_000
 
 
 def vocab_tables(vocab: DataFrame, max_pieces: int = MAX_VOCAB_BROADCAST) -> dict:
@@ -61,6 +64,8 @@ def encode_text(text: str | None, pieces: dict, cache: dict) -> list[int] | None
     for w in unicodedata.normalize("NFKC", text).split():
         enc = cache.get(w)
         if enc is None:
+            if len(cache) >= MAX_REMEMBERED:
+                cache.clear()
             enc = cache[w] = encode_word(WORD_MARK + w, pieces)
         ids.extend(enc)
     return ids
@@ -68,7 +73,7 @@ def encode_text(text: str | None, pieces: dict, cache: dict) -> list[int] | None
 
 def encoder(vocab: DataFrame):
     """An Arrow UDF (text, lang) → array<int> over a broadcast vocabulary; a
-    task encodes each distinct word once."""
+    task remembers the words it has encoded, up to a limit."""
     bc = vocab.sparkSession.sparkContext.broadcast(vocab_tables(vocab))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -102,7 +107,7 @@ def encode_subwords(bitext: DataFrame, vocab: DataFrame, src_lang: str = "fr") -
     """src_ids from text_src with the source pieces, tgt_ids from text_tgt with
     the pieces of the row's language."""
     enc = encoder(vocab)
-    return bitext.select("split", "lang", "segment_id",
+    return light_batches(bitext).select("split", "lang", "segment_id",
                          enc(F.col("text_src"), F.lit(src_lang)).alias("src_ids"),
                          enc(F.col("text_tgt"), F.col("lang")).alias("tgt_ids"))
 
