@@ -147,3 +147,17 @@ def test_sentence_pair_scores_equal_a_plain_version(spark):
     assert got.columns == ["split", "lang", "segment_id", "text_src", "text_tgt", "score"]
     assert sorted(r["score"] for r in got.collect()) == pytest.approx(sorted(want))
     assert all(s == pytest.approx(1) for (s,) in learned.groupBy("lang", "f").agg(F.sum("t")).select("sum(t)").collect())
+
+
+def test_sentence_pair_scores_do_not_depend_on_how_the_pairs_are_dealt(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [("train", "en", f"s{i}", " ".join(rng.choices("abcde", k=4)), " ".join(rng.choices("VWXYZ", k=5))) for i in range(40)]
+    pairs = pair_fit.numbered_pairs(spark.createDataFrame(rows, BITEXT))
+
+    def scores():
+        return {r["segment_id"]: r["score"] for r in pair_fit.score_pairs(pairs, pair_fit.learn_word_translations(pairs)).collect()}
+    want = scores()
+    monkeypatch.setattr(pair_fit, "PART_ROWS", 15)
+    monkeypatch.setattr(pair_fit, "PIECE_PAIRS", 7)
+    assert pair_fit.dealt(pairs).select("part").distinct().count() > 5
+    assert scores() == pytest.approx(want)
