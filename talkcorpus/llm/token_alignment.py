@@ -1,9 +1,7 @@
 """Which tokens of two tokenizers stand for the same characters.
 
-Both tokenizers split the whole text first.  Where a token of each ends at the same byte and
-both next tokens begin with a space, the text is cut: between two such anchors lies a window
-of a few token ids.  Most windows are words that occur again and again, so each task
-remembers how the ids of a window are aligned.
+Both tokenizers split the whole text.  Where their tokens end, counted in bytes, tells which
+tokens meet: the ends of a whole batch of texts are merged as sorted arrays.
 
 One tokenizer is a byte-level file of the ``tokenizers`` library, the other a SentencePiece
 model.  Both contents travel to the tasks with the plan.
@@ -11,8 +9,7 @@ model.  Both contents travel to the tasks with the plan.
 
 from __future__ import annotations
 
-import struct
-from array import array
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import U64, lists, mix, ranges, span_hashes, text_bytes
+from .arrays import lists, ranges, text_bytes
 from .byte_pairs import Encoder, Vocabulary
 from .tables import light_batches, stored, with_columns
 
 #: Bytes of text that are aligned at once.
 PIECE_BYTES = 1_000_000
-#: Windows that a task remembers; beyond that it begins anew.
-KEPT_WINDOWS = 200_000
-#: Stands between the ids of both sides; no token has this id.
-NO_TOKEN = b"\xff" * 4
 #: At most so many of the most frequent links are sent to all tasks.
 COMMON_LINKS = 100_000
 
@@ -50,73 +43,39 @@ class Pieces:
         """The ids of all texts in a row, and how many each has."""
         found = self.model.encode(texts.to_pylist(), num_threads=1)
         sizes = np.array([len(x) for x in found], np.int64)
-        return np.fromiter((i for x in found for i in x), np.int64, int(sizes.sum())), sizes
-
-
-def align_ids(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of ids between shared ends as ``a1,a2|b1;a3|b2``, their number, and
-    all links: pairs of ids that have a byte in common, the first times 2**32 plus the second."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        if end_a < end_b:
-            i += 1
-            end_a += size_a[a[i]]
-        elif end_b < end_a:
-            j += 1
-            end_b += size_b[b[j]]
-        else:
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-            if i == len(a):
-                return ";".join(groups), len(groups), links
-            end_a += size_a[a[i]]
-            end_b += size_b[b[j]]
+        return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
+
+
+def id_digits(ids: int) -> np.ndarray:
+    """The decimal digits of the numbers below ``ids`` as ASCII, one row each, with
+    zero bytes before them and one after them."""
+    width = len(str(ids))
+    value = np.arange(ids)[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    digits = np.where(value > 0, value % 10 + ord("0"), 0)
+    digits[0, -1] = ord("0")
+    return np.pad(digits, [(0, 0), (0, 1)]).astype(np.uint8)
 
 
 class Aligned(NamedTuple):
-    """Windows of all texts in a row: how many each text has, and of each window
-    its groups, their number, and its links."""
+    """The groups of each text as ``a1,a2|b1;a3|b2``, their number, the number of its links, and
+    the links of all texts in a row: pairs of ids that have a byte in common, the first times 2**32
+    plus the second."""
 
-    counts: np.ndarray
-    groups: list[str]
+    groups: pa.Array
     n_groups: np.ndarray
     n_links: np.ndarray
     links: np.ndarray
 
 
 class Aligner:
-    """Aligns texts and remembers the windows it has met by their token ids."""
+    """Splits texts by both tokenizers and finds which tokens meet."""
 
     def __init__(self, tokenizer: str, model: bytes):
         self.one, self.other = Encoder(Vocabulary(tokenizer)), Pieces(model)
         # Strings of special tokens are ordinary text here.
         self.one.added = None
-        self.sizes = [s.sizes.tolist() for s in (self.one.vocabulary, self.other)]
-        self._forget()
-
-    def _forget(self) -> None:
-        #: The number of each window, by the ids of both sides as four bytes each.
-        self.known: dict[bytes, int] = {}
-        self.groups: list[str] = []
-        self.n_groups = array("q")
-        #: The links of all windows in a row, and where those of each begin.
-        self.links, self.begins = array("q"), array("q", [0])
-
-    def _slot(self, a: bytes, b: bytes) -> int:
-        key = a + NO_TOKEN + b
-        slot = self.known.get(key)
-        if slot is None:
-            slot = self.known[key] = len(self.groups)
-            groups, n, links = align_ids(struct.unpack(f"{len(a) // 4}i", a), struct.unpack(f"{len(b) // 4}i", b), *self.sizes)
-            self.groups.append(groups)
-            self.n_groups.append(n)
-            self.links.extend(links)
-            self.begins.append(len(self.links))
-        return slot
+        self.written = id_digits(max(len(self.one.vocabulary.sizes), len(self.other.sizes)))
+        self.widths = (self.written > 0).sum(1)
 
     def tokens(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of both tokenizers and how many each text has; none for
@@ -135,29 +94,42 @@ class Aligner:
         return [ids[np.repeat(good, counts)].astype(np.int64) for ids, counts in found], [np.where(good, counts, 0) for _, counts in found]
 
     def align(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> Aligned:
-        if len(self.known) > KEPT_WINDOWS:
-            self._forget()
-        spellings = (self.one.vocabulary, self.other)
-        ends = [np.cumsum(s.sizes[i]) for s, i in zip(spellings, ids)]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        # The numbers of the tokens after each shared end, and whether they begin with a space.
-        after = [np.searchsorted(e, shared) + 1 for e in ends]
-        anchor = np.ones(len(shared), bool)
-        for s, i, n in zip(spellings, ids, after):
-            inner = n < len(i)
-            anchor[inner] &= s.letters[s.begins[i[n[inner]]]] == 0x20
-        cuts = [np.concatenate([[0], n[anchor]]) for n in after]
-        keys = [span_hashes(i.astype(U64) + U64(1), c[:-1], c[1:])[0] for i, c in zip(ids, cuts)]
-        _, where, window = np.unique(mix(keys[0]) + keys[1], return_index=True, return_inverse=True)
-        a, b = (i.astype(np.int32).tobytes() for i in ids)
-        begin_a, end_a, begin_b, end_b = ((4 * x).tolist() for c in cuts for x in (c[:-1][where], c[1:][where]))
-        slots = np.array([self._slot(a[p:q], b[u:v]) for p, q, u, v in zip(begin_a, end_a, begin_b, end_b)], np.int64)
-        begins = np.array(self.begins)
-        sizes = np.diff(begins)[slots][window]
-        links = np.array(self.links)[ranges(begins[slots][window], sizes)]
-        # Every text ends at an anchor.
-        upto = np.searchsorted(cuts[0], np.concatenate([[0], np.cumsum(counts[0])]))
-        return Aligned(np.diff(upto), [self.groups[s] for s in slots[window].tolist()], np.array(self.n_groups)[slots][window], sizes, links)
+        # Where the tokens of each side end, over the bytes of all texts in a row; every text ends at a shared end.
+        ends = [np.cumsum(s.sizes[i]) for s, i in zip((self.one.vocabulary, self.other), ids)]
+        upto = np.concatenate([[0], ends[0]])[np.concatenate([[0], np.cumsum(counts[0])])]
+        marks = np.zeros((2, upto[-1] + 1), bool)
+        for mark, e in zip(marks, ends):
+            mark[e] = True
+        every = np.flatnonzero(marks[0] | marks[1])
+        # Between two neighbouring ends of either side lies one pair of tokens that meet.
+        is_end = marks[:, every]
+        tokens = np.cumsum(is_end, axis=1) - is_end
+        both = is_end[0] & is_end[1]
+        n_links = np.diff(np.searchsorted(every, upto, side="right"))
+        n_groups = np.diff(np.concatenate([[0], np.cumsum(both)])[np.concatenate([[0], np.cumsum(n_links)])])
+        return Aligned(self._written(ids, counts, tokens[:, both]), n_groups, n_links, ids[0][tokens[0]] << 32 | ids[1][tokens[1]])
+
+    def _written(self, ids: list[np.ndarray], counts: list[np.ndarray], last: np.ndarray) -> pa.Array:
+        """The groups of each text, written out: one row of digits and a separator for each
+        token.  ``last`` has the last token of each group, for both sides."""
+        sizes = np.diff(last, prepend=-1)
+        # In each group the tokens of the first side come before those of the second.
+        sizes = sizes.T.ravel()
+        first = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        closing = np.cumsum(sizes) - 1
+        token = np.empty(len(first), np.int64)
+        token[first], token[~first] = ids
+        rows = self.written[token]
+        separators = np.full(len(rows), ord(","), np.uint8)
+        separators[closing[::2]], separators[closing[1::2]] = ord("|"), ord(";")
+        # Nothing follows the last group of a text.
+        upto = np.concatenate([[0], np.cumsum(counts[0] + counts[1])])
+        separators[upto[1:][counts[0] > 0] - 1] = 0
+        rows[:, -1] = separators
+        used = rows.ravel()
+        widths = self.widths[token] + (separators > 0)
+        offsets = np.concatenate([[0], np.cumsum(widths)])[upto]
+        return pa.LargeStringArray.from_buffers(len(counts[0]), pa.py_buffer(offsets), pa.py_buffer(used[used != 0])).cast(pa.string())
 
 
 def align_tokens(docs: DataFrame, tokenizer_file: str, piece_model: str, text: str = "text") -> DataFrame:
@@ -179,18 +151,15 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_model: str, text: s
             aligner.append(Aligner(*contents))
         ids, counts = aligner[0].tokens(piece.column(at))
         found = aligner[0].align(ids, counts)
-        upto = np.concatenate([[0], np.cumsum(found.counts)])
-        groups = [";".join(found.groups[a:b]) for a, b in zip(upto[:-1].tolist(), upto[1:].tolist())]
-        sums = [np.concatenate([[0], np.cumsum(n)]) for n in (found.n_groups, found.n_links)]
-        n_groups, n_links = (np.diff(s[upto]) for s in sums)
+        n_links = found.n_links
         # Sorted by text and link, equal links are neighbours.
         owner = np.repeat(np.arange(len(n_links)), n_links)
         order = np.lexsort([found.links, owner])
         owner, links = owner[order], found.links[order]
         new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(links, prepend=-1) != 0))
         sizes = np.bincount(owner[new], minlength=len(n_links))
-        return [pa.array(x.astype(np.int64)) for x in (*counts, n_groups, n_links)] + [
-            pa.array(groups, pa.string()), lists(pa.array(links[new]), sizes), lists(pa.array(np.diff(new, append=len(links)).astype(np.int32)), sizes)]
+        return [pa.array(x.astype(np.int64)) for x in (*counts, found.n_groups, n_links)] + [
+            found.groups, lists(pa.array(links[new]), sizes), lists(pa.array(np.diff(new, append=len(links)).astype(np.int32)), sizes)]
 
     return with_columns(docs, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>", compute, text, size=PIECE_BYTES)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import collections
 import os
+import sys
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -70,3 +72,20 @@ def test_groups_links_and_counts(spark, files, monkeypatch, common):
 def test_an_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert token_alignment.rate_links(token_alignment.align_tokens(docs, *files)).count() == 0
+
+
+def test_new_words_take_no_python_steps_of_their_own(files):
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+
+    def calls(words: int) -> int:
+        tokens, made = aligner.tokens(pa.array([" ".join(f"w{i * 7919}" for i in range(words))])), []
+        sys.setprofile(lambda frame, event, arg: made.append(event))
+        try:
+            aligner.align(*tokens)
+        finally:
+            sys.setprofile(None)
+        return len(made)
+
+    calls(10)
+    assert calls(5000) < calls(50) + 100
