@@ -10,7 +10,7 @@ are candidates, whose true likeness is then computed from the texts.
 A band can be shared by very many texts, which are never paired off: in each round
 its most central texts meet the others and then leave the band (a band of
 up to six texts is done at once), and texts that already belong together are
-not compared again.  This goes on until a round finds no link any more.  Texts
+not compared again.  This goes on until a round finds hardly any link.  Texts
 that are left in such bands by then can still be alike, though no central text is: they
 are compared if they share one of their rarest shingles, as all texts that are alike
 enough do, and if an outline of their shingles does not rule it out.
@@ -31,6 +31,8 @@ NO_ID = -(1 << 63)
 SHINGLE_BITS = 44
 #: Texts of each band that meet all others of it in one round.
 LEADERS = 5
+#: Rounds go on while more than one in so many of the compared pairs is alike.
+FRUITFUL = 100
 #: Words of 64 marks that outline a text; a power of two.
 OUTLINE = 16
 
@@ -114,6 +116,15 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def meetings(met: DataFrame) -> DataFrame:
+    """Each text of ``met`` (band, node, root, leaders) with every leader of its bands
+    that has another root: (node, leader).  Texts that are alike share many bands with the same
+    leaders, so a text's leaders are put together before they become rows."""
+    others = F.transform(F.filter("leaders", lambda x: x["root"] != F.col("root")), lambda x: x["node"])
+    by_text = met.select("node", others.alias("others")).filter(F.size("others") > 0).groupBy("node")
+    return by_text.agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")).select("node", F.explode("others").alias("leader"))
+
+
 def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of texts to compare, and the members that are left for later.
 
@@ -126,9 +137,8 @@ def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     open_ = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").join(leaders, "band").select("band", "leaders")
     # Written out, so that the join below can split a band that very many texts share.
     met = members.join(stored(open_, "bands"), "band")
-    pairs = met.select("node", "root", F.inline(F.transform("leaders", lambda x: F.struct(x["node"].alias("leader"), x["root"].alias("leader_root"))))).filter("root != leader_root")
     later = met.filter(~F.exists("leaders", lambda x: x["node"] == F.col("node"))).select("band", "node", "degree", "root")
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), later
+    return meetings(met).select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), later
 
 
 def rare_shingles(said: DataFrame, similarity: float) -> DataFrame:
@@ -258,33 +268,31 @@ def _sketched(docs: DataFrame, similarity: float, size: int, bands: int, rows: i
         both = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return stored(rows_from(both, "a long, b long", compare, "text_a", size=1_000_000), "links")
 
-    roots = None
-    while True:
+    def rooted(members: DataFrame) -> DataFrame:
         if roots is None:
-            members = members.withColumn("root", F.col("node"))
-        else:
-            members = stored(members.join(roots, "node", "left").select("band", "node", "degree", F.coalesce("root", "node").alias("root")), "members")
-        pairs, later = candidate_pairs(members)
+            return members.withColumn("root", F.col("node"))
+        return stored(members.join(roots, "node", "left").select("band", "node", "degree", F.coalesce("root", "node").alias("root")), "members")
+
+    def joined(found: DataFrame) -> DataFrame | None:
+        # Every text is linked to its root, which stands for the links found before.
+        return roots if found.isEmpty() else components(found if roots is None else found.union(roots))
+
+    roots, fruitful = None, True
+    while fruitful:
+        pairs, later = candidate_pairs(rooted(members))
         pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
         found = links(pairs)
-        last = found.isEmpty()
-        if last:
-            found = links(stored(rare_pairs(later, compared, similarity, size), "pairs"))
-        # Every text is linked to its root, which stands for the links found before.
-        if not found.isEmpty():
-            roots = components(found if roots is None else found.union(roots))
-        if last:
-            break
-        members = later.drop("root")
+        roots, members = joined(found), later.drop("root")
+        fruitful = found.count() * FRUITFUL > pairs.count()
+    if not pairs.isEmpty():
+        roots = joined(links(stored(rare_pairs(rooted(members), compared, similarity, size), "pairs")))
 
     sketches = sketches.drop("bands")
     if roots is None:
-        rooted = nodes.select("node", "at", F.col("node").alias("root"))
+        placed = nodes.select("node", "at", F.col("node").alias("root"))
     else:
-        rooted = nodes.join(roots, "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("at").alias("first")), "root").select("node", "first")
+        placed = nodes.join(roots, "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
+    groups = placed.join(placed.groupBy("root").agg(F.min("at").alias("first")), "root").select("node", "first")
     return sketches.join(groups, "node", "left").select("id", "copy", F.coalesce("first.id", "id").alias("group_id"), F.coalesce("first.copy", "copy").alias("group_copy"))
 
 

@@ -166,6 +166,25 @@ def test_near_copies_among_letters_of_one_template_are_found(spark):
     assert got == {i: i - 1 if i % 50 == 1 else i for i in range(1500)}
 
 
+def test_rounds_end_when_central_texts_link_hardly_any_others(spark, monkeypatch):
+    # Made up for the test: letters of one template, with a pair alike by 0.82 among each ten.
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    letters = [own("template", 266) + " " + (own(f"pair{i // 10}", 8) + " " + own(f"letter{i}", 30) if i % 10 < 2 else own(f"letter{i}", 38)) for i in range(600)]
+    rounds, pairs_of = [], near_duplicates.candidate_pairs
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda members: rounds.append(1) or pairs_of(members))
+    docs = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i - 1 if i % 10 == 1 else i for i in range(600)}
+    assert len(rounds) == 1
+
+
+def test_texts_meet_each_leader_once_however_many_bands_they_share(spark):
+    leaders = "array(" + ", ".join(f"struct({i}L as node, {i}L as root)" for i in range(5)) + ") as leaders"
+    met = spark.range(20).withColumnRenamed("id", "band").crossJoin(spark.range(40).selectExpr("id as node", "if(id < 30, id, 0) as root")).selectExpr("*", leaders)
+    got = [(x["node"], x["leader"]) for x in near_duplicates.meetings(met).collect()]
+    assert sorted(got) == [(node, leader) for node in range(40) for leader in range(5) if leader != (node if node < 30 else 0)]
+
+
 def test_all_pairs_that_are_alike_are_found_on_rare_shingles(spark):
     """Against all pairs: texts of many roots in one band, made of a few common passages with edits."""
     r = random.Random(5)
