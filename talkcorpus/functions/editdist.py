evaluate_asr: compare only the part in which two texts differ

Symptom: most of the CPU time of evaluate_asr goes to the edit counts, and long transcripts cost far more than their share.
Evidence: on the 0.06 GB tables the scoring stage took 115 of about 134 task seconds; the time of levenshtein grows with the product of both text lengths, although most transcripts begin and end like their reference.
Fix: the words with which both texts begin and end are left out before words or characters are compared, which never changes the distance; up to 255 distinct words are encoded by chr instead of hex and UTF-32.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2622 -> 2052 s, shuffle 2.37 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 88 -> 71 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 12988 -> 9899 s, shuffle 14.23 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 64 -> 51 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2277 -> 1866 s, shuffle 2.37 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 78 -> 63 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -1,10 +1,15 @@
 """Edit distances as pure Catalyst expressions.
 
+The time of the built-in ``levenshtein`` grows with the product of both
+lengths, so the words with which both texts begin and end are left out first:
+they never change the distance.
+
 Word-level Levenshtein is computed by the built-in character ``levenshtein``:
 the distinct words of one row are numbered, each word is replaced by one code
-point (its number, shifted past the control range and around the surrogate
-block) and the two code-point strings are compared.  The encoding goes through
-hex → binary → UTF-32 text, so no Python runs per row.  A row may hold up to
+point and the two code-point strings are compared.  Up to 255 distinct words,
+the code point is the number itself.  Beyond that it is shifted past the control
+range and around the surrogate block, and the encoding goes through hex → binary
+→ UTF-32 text, so no Python runs per row.  A row may hold up to
 ``MAX_DISTINCT_TOKENS`` distinct words; more raises an error rather than
 giving a wrong count.
 """
@@ -19,9 +24,29 @@ from .text import col_of, let
 _BASE = 0x100          # first code point used for word numbers
 _SURROGATES = 0xD800   # start of the block that must be skipped
 _SKIP = 0x800          # size of the surrogate block
+_MAX_CHR = 0xFF        # greatest code point that ``chr`` gives
 MAX_DISTINCT_TOKENS = 0x10FFFF - _BASE - _SKIP
 
 
+def _without_common_start(x: Column, y: Column) -> Column:
+    """Struct (x, y) of both arrays from their first different element on."""
+    def cut(first):
+        start = F.when(first == 0, F.size(x) + 1).otherwise(first).cast("int")
+        return F.struct(F.slice(x, start, F.size(x)).alias("x"), F.slice(y, start, F.size(y)).alias("y"))
+    # The shorter array is filled up with nulls; 0 stands for equal arrays.
+    return let(cut, F.array_position(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), False))
+
+
+def differing_part(x: Column, y: Column) -> Column:
+    """Struct (x, y) of both arrays without their common start and end, in reverse order."""
+    return let(lambda rest: _without_common_start(F.reverse(rest["x"]), F.reverse(rest["y"])),
+               let(_without_common_start, x, y))
+
+
+def _characters(tokens: Column, vocab: Column) -> Column:
+    return F.array_join(F.transform(tokens, lambda w: F.chr(F.array_position(vocab, w))), "")
+
+
 def _code_points(tokens: Column, vocab: Column) -> Column:
     def hex8(w):
         cp = F.array_position(vocab, w) + (_BASE - 1)
@@ -34,13 +59,19 @@ def token_edit_distance(a, b) -> Column:
     """Least insertions, deletions and substitutions turning array ``a`` into
     array ``b`` (string elements compared exactly)."""
     def with_vocab(x, y, vocab):
-        dist = F.levenshtein(_code_points(x, vocab), _code_points(y, vocab))
-        return F.when(F.size(vocab) <= MAX_DISTINCT_TOKENS, dist).otherwise(
-            F.raise_error(F.lit("more distinct tokens in one row than the edit distance supports")))
-    return let(lambda x, y: let(lambda v: with_vocab(x, y, v), F.array_distinct(F.concat(x, y))),
-               col_of(a), col_of(b))
+        return (F.when(F.size(vocab) <= _MAX_CHR, F.levenshtein(_characters(x, vocab), _characters(y, vocab)))
+                 .when(F.size(vocab) <= MAX_DISTINCT_TOKENS, F.levenshtein(_code_points(x, vocab), _code_points(y, vocab)))
+                 .otherwise(F.raise_error(F.lit("more distinct tokens in one row than the edit distance supports"))))
+
+    def compare(part):
+        return let(lambda vocab: with_vocab(part["x"], part["y"], vocab), F.array_distinct(F.concat(part["x"], part["y"])))
+    return let(compare, let(differing_part, col_of(a), col_of(b)))
 
 
 def char_edit_distance(a, b) -> Column:
     """Levenshtein distance over code points."""
-    return F.levenshtein(col_of(a), col_of(b))
+    def text(words):
+        # Each word with the space after it, so that a lost word counts its space.
+        return F.array_join(F.concat(F.reverse(words), F.array(F.lit(""))), " ")
+    return let(lambda part: F.levenshtein(text(part["x"]), text(part["y"])),
+               let(differing_part, F.split(col_of(a), " "), F.split(col_of(b), " ")))

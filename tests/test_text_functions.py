@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from talkcorpus.functions.editdist import char_edit_distance, token_edit_distance
+from talkcorpus.functions.editdist import char_edit_distance, differing_part, token_edit_distance
 from talkcorpus.functions.text import (has_digit, has_proper_noun, is_noise, normalize_transcript,
                                        py_strip, split_spaces, tokenize_13a, word_count)
 from talkcorpus.functions.timestamps import srt_timestamp
@@ -93,6 +93,26 @@ def test_edit_distance_many_distinct_words(spark):
     assert df.select(token_edit_distance(split_spaces("r"), split_spaces("h"))).first()[0] == naive_edit(a, b)
 
 
+def test_edit_distance_many_different_words(spark):
+    a, b = [f"w{i}" for i in range(300)], [f"v{i}" for i in range(280)] + ["w7", "w9"]
+    df = spark.createDataFrame([(" ".join(a), " ".join(b))], "r string, h string")
+    assert df.select(token_edit_distance(split_spaces("r"), split_spaces("h"))).first()[0] == naive_edit(a, b)
+
+
+def test_only_the_differing_part_is_compared(spark):
+    df = spark.createDataFrame([("a b c d e", "a b x y d e"), ("a b", "a b"), ("a a a", "a a"), ("", "a")], "r string, h string")
+    parts = df.select(differing_part(F.split("r", " "), F.split("h", " ")).alias("p")).select("p.x", "p.y")
+    assert [tuple(r) for r in parts.collect()] == [(["c"], ["y", "x"]), ([], []), (["a"], []), ([""], ["a"])]
+
+
+def test_char_edit_distance_with_common_start_and_end(spark):
+    texts = ["", " ", "a", " a", "a ", "a b", "a  b", "a b b", "b a", "a b a", "a é a", "ab a", "a b a b a"]
+    pairs = [(a, b) for a in texts for b in texts]
+    df = spark.createDataFrame([*pairs, (None, "a"), ("a", None)], "a string, b string")
+    got = [r[0] for r in df.select(char_edit_distance("a", "b")).collect()]
+    assert got == [*[naive_edit(a, b) for a, b in pairs], None, None]
+
+
 def test_char_edit_distance_counts_code_points(spark):
     assert one(spark, char_edit_distance(F.col("a"), F.col("b")), "é", "e", schema="a string, b string") == 1
 
