corpus_cer_by_split: shuffle each transcript once when choosing the latest

Symptom: corpus_cer_by_split shuffles several times the size of its input, most of it recogniser transcripts.
Evidence: the choice of the latest transcript wrote 85 of 209 MB on the 0.06 GB tables (event log); its aggregate carried every text twice, in the row and in the key that orders it.
Fix: rows are ranked by a window over plain columns; each task still keeps one row per key before the shuffle, so keys with many rows stay cheap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2358 -> 1541 s, shuffle 2.38 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 11516 -> 8218 s, shuffle 14.30 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2466 -> 1880 s, shuffle 2.38 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 63 -> 55 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,15 +3,15 @@
 One row per key: the greatest time stamp; among different rows that share it
 a non-null value wins over null, then the smallest value in binary order
 (then the remaining columns), so the choice never depends on arrival order.
-``min_by`` with a struct key is an ordinary aggregate: it combines map-side,
-so hot keys cost no more than cold ones.
+Each task keeps one row per key before the shuffle, so hot keys cost no more than
+cold ones, and the rows travel as they are, each text once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,10 +19,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, value: str) -> D
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     others = [c for c in rest if c not in (ts, value)]
-    order = F.struct((-F.unix_micros(ts)).alias("_t"), F.col(value).isNull().alias("_n"),
-                     F.col(value).alias("_v"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(others)])
-    payload = F.struct(*[F.col(c) for c in rest])
-    return df.groupBy(*keys).agg(F.min_by(payload, order).alias("_w")).select(*keys, *[F.col(f"_w.{c}") for c in rest])
+    # Plain columns only: whatever is computed here would be shuffled as well.
+    newest = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(ts), F.asc_nulls_last(value), *others)
+    return df.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).select(*keys, *rest)
 
 
 def latest_hypotheses(hyps: DataFrame) -> DataFrame:

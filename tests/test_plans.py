@@ -4,9 +4,13 @@ index scans receive the pair filter."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from talkcorpus.operators.latest import latest_hypotheses
 from talkcorpus.plans import asr, index, translation
+from talkcorpus.schemas import ASR_HYPOTHESES
 
 
 def physical(df) -> str:
@@ -27,6 +31,29 @@ def test_corpus_rates_aggregate_partially(spark, sf0001):
     assert "partial_sum" in plan
 
 
+def test_latest_rows_are_chosen_before_and_after_the_shuffle(spark):
+    """One row per key and task is shuffled, with each of its columns once."""
+    hyps = spark.createDataFrame([], ASR_HYPOTHESES)
+    plan = physical(latest_hypotheses(hyps))
+    before = plan[plan.index("Exchange hashpartitioning(segment_id"):]
+    assert "Partial" in before and "WindowGroupLimit" in before
+    assert "named_struct" not in plan and "Aggregate" not in plan
+
+
+def test_latest_row_with_nulls_and_repeats(spark):
+    def day(n):
+        return datetime(2026, 1, n)
+
+    columns = "segment_id string, model string, talk_id string, hypothesis string, decoded_at timestamp"
+    rows = [("s1", "m", "t", "old", day(1)), ("s1", "m", "t", None, day(2)), ("s1", "m", "t", "b", day(2)), ("s1", "m", "t", "a", day(2)),
+            ("s1", "m", "r", "a", day(2)), ("s1", "m", None, "a", day(2)), (None, "m", "t", "x", day(1)), (None, "m", "t", "y", day(3)),
+            ("s2", "m", "t", "x", day(3)), ("s2", "m", "t", "z", None), ("s3", "m", "t", "x", day(1)), ("s3", "m", "t", None, day(2)),
+            ("s4", None, "t", "", day(1)), ("s4", None, "t", "", day(1))]
+    got = {tuple(r) for r in latest_hypotheses(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {("s1", "m", None, "a", day(2)), (None, "m", "t", "y", day(3)), ("s2", "m", "t", "z", None),
+                   ("s3", "m", "t", None, day(2)), ("s4", None, "t", "", day(1))}
+
+
 def test_scan_pushes_pair_filter(spark, sf0001):
     assert "StringStartsWith(member,fr-fr/)" in physical(index.asr_index(spark, sf0001))
 
