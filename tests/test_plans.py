@@ -40,6 +40,11 @@ def test_latest_rows_are_chosen_before_and_after_the_shuffle(spark):
     assert "named_struct" not in plan and "Aggregate" not in plan
 
 
+def test_scoring_shuffles_each_transcript_once(spark, sf0001):
+    plan = physical(asr.score_segments(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "min_by" not in plan
+
+
 def test_latest_row_with_nulls_and_repeats(spark):
     def day(n):
         return datetime(2026, 1, n)
